@@ -1,0 +1,25 @@
+"""Exact top-k per group without one task sorting a whole group.
+
+A plain ``row_number`` over ``partitionBy(group)`` sends every row of a group
+to one task; a month holds every account, so that task would grow with the
+portfolio. Instead rows are first ranked inside (group, salt) buckets, where
+the salt is a hash of the row key, and only each bucket's top k survive. The
+global top k of a group is always among the bucket winners, so the final
+ranking runs over at most ``k x buckets`` rows per group. Ties are broken by
+the full ordering, which must end in a unique key for a deterministic result.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int, salt_key: str,
+                    buckets: int = 64, rank_col: str = "rank") -> DataFrame:
+    """Rows ranked 1..k within each group by ``order`` (first is best)."""
+    salted = df.withColumn("_salt", F.pmod(F.xxhash64(F.col(salt_key)), F.lit(buckets)))
+    local = Window.partitionBy(*group, "_salt").orderBy(*order)
+    winners = salted.withColumn("_r", F.row_number().over(local)).filter(F.col("_r") <= k).drop("_r", "_salt")
+    final = Window.partitionBy(*group).orderBy(*order)
+    return winners.withColumn(rank_col, F.row_number().over(final).cast("int")).filter(F.col(rank_col) <= k)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from arrears.plans import claim, marts
+from arrears.plans import activity, checks, claim, drivers, identity, marts, panel, quality, scenarios, targeted
 from arrears.plans.tables import tables_for
 from arrears.sources.raw import source_row_counts as _source_row_counts
 
@@ -177,3 +177,228 @@ def fixed_mix_decomposition(spark: SparkSession, src_dir: str, base_month=claim.
                             compare_month=claim.COMPARE_MONTH) -> DataFrame:
     """Mix effect and within-segment effect of the targeted recovery change."""
     return claim.fixed_mix_decomposition(_t(spark, src_dir).golden_account_month, base_month, compare_month)
+
+
+# ------------------------------------------------------------------ drivers
+def segment_drivers(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Targeted recovery, payer rate and outstanding per complete month and portfolio segment."""
+    return drivers.segment_drivers(_t(spark, src_dir).golden_account_month)
+
+
+def geography_drivers(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Targeted recovery and payer rate per complete month, state and city."""
+    return drivers.geography_drivers(_t(spark, src_dir).golden_account_month)
+
+
+def campaign_performance(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Per month and campaign: targeted accounts and same-month recovery, non-exclusive."""
+    t = _t(spark, src_dir)
+    return drivers.campaign_performance(t.clean_daily_targeting, t.golden_account_month)
+
+
+def complaint_call_intensity(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Complaint, severe complaint and payer rates by monthly call intensity."""
+    return drivers.complaint_call_intensity(_t(spark, src_dir).golden_account_month)
+
+
+# ------------------------------------------------------------------ panel and scenarios
+def counterfactual_panel(spark: SparkSession, src_dir: str, post_from=panel.POST_FROM) -> DataFrame:
+    """Account-month panel with treatment, newly-targeted flag and prior history."""
+    return panel.counterfactual_panel(_t(spark, src_dir).golden_account_month, post_from)
+
+
+def identification_set(spark: SparkSession, src_dir: str, post_from=panel.POST_FROM) -> DataFrame:
+    """The counterfactual panel in complete months."""
+    return panel.identification_set(counterfactual_panel(spark, src_dir, post_from))
+
+
+def strategy_version_share(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Share of each month's work-list rows by campaign strategy version."""
+    return panel.strategy_version_share(_t(spark, src_dir).clean_daily_targeting)
+
+
+def investment_scenarios(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Annualised clean recovery and the return of a 100 million rupee investment at 3, 5 and 7 percent lift."""
+    return scenarios.investment_scenarios(monthly_recovery_kpis(spark, src_dir))
+
+
+# ------------------------------------------------------------------ data quality
+def record_reconciliation(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Raw-to-clean row reconciliation for six datasets."""
+    t = _t(spark, src_dir)
+    return quality.record_reconciliation([
+        ("borrowers", t.raw("raw_borrowers"), t.staged("raw_borrowers"), "borrower_id", t.clean_borrowers),
+        ("accounts", t.raw("raw_accounts"), t.staged("raw_accounts"), "account_id", t.clean_accounts),
+        ("agents", t.raw("raw_agents"), t.staged("raw_agents"), "agent_id", t.clean_agents),
+        ("calls", t.raw("raw_calls"), t.staged("raw_calls"), "call_id", t.clean_calls),
+        ("payments", t.raw("raw_payments"), t.staged("raw_payments"), "payment_id", t.clean_payments),
+        ("whatsapp_events", t.raw("raw_whatsapp_events"), t.staged("raw_whatsapp_events"), "whatsapp_event_id",
+         t.clean_whatsapp_events)])
+
+
+def payment_cleaning_impact(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Successful recovery before and after payment cleaning."""
+    t = _t(spark, src_dir)
+    return quality.payment_cleaning_impact(t.staged("raw_payments"), t.clean_payments)
+
+
+def duplicate_payment_references(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Payment references shared by more than one clean payment row."""
+    return quality.duplicate_payment_references(_t(spark, src_dir).clean_payments)
+
+
+def borrower_mismatch_rates(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Share of clean event rows whose borrower id differs from the account master."""
+    t = _t(spark, src_dir)
+    return quality.borrower_mismatch_rates([
+        ("calls", t.clean_calls), ("call_dispositions", t.clean_call_dispositions),
+        ("whatsapp_events", t.clean_whatsapp_events), ("promises_to_pay", t.clean_promises_to_pay),
+        ("payments", t.clean_payments), ("complaints", t.clean_complaints)])
+
+
+def disposition_link_integrity(spark: SparkSession, src_dir: str) -> DataFrame:
+    """How many dispositions link to a call on the same account, and whether attribution may rely on them."""
+    return quality.disposition_link_integrity(_t(spark, src_dir).clean_call_dispositions)
+
+
+def targeting_quality(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Campaign-window and static-rule conformity of all work-list rows."""
+    return quality.targeting_quality(_t(spark, src_dir).clean_daily_targeting)
+
+
+def master_conflict_rates(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Share of borrower and agent ids whose versions disagree."""
+    t = _t(spark, src_dir)
+    return quality.master_conflict_rates(t.clean_borrowers, t.clean_agents)
+
+
+def timezone_impact(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Calls and payments whose calendar date or month changes in IST."""
+    t = _t(spark, src_dir)
+    return quality.timezone_impact([("calls", t.clean_calls), ("payments", t.clean_payments)])
+
+
+LATE_TABLES = ["raw_calls", "raw_payments", "raw_whatsapp_events", "raw_call_dispositions", "raw_promises_to_pay",
+               "raw_complaints"]
+
+
+def late_arrival_profile(spark: SparkSession, src_dir: str) -> DataFrame:
+    """How late rows are loaded after their event, per event table and month."""
+    t = _t(spark, src_dir)
+    return quality.late_arrival_profile([(n, t.raw(n)) for n in LATE_TABLES])
+
+
+# ------------------------------------------------------------------ contracts
+def key_uniqueness_checks(spark: SparkSession, src_dir: str, enforce: bool = False) -> DataFrame:
+    """PASS/FAIL: clean accounts, payments, calls and WhatsApp events hold each id once."""
+    t = _t(spark, src_dir)
+    out = checks.key_uniqueness_checks([
+        (t.clean_accounts, "account_id", "accounts_unique"), (t.clean_payments, "payment_id", "payments_unique"),
+        (t.clean_calls, "call_id", "calls_unique"),
+        (t.clean_whatsapp_events, "whatsapp_event_id", "whatsapp_unique")])
+    return checks.enforce(out) if enforce else out
+
+
+def payment_amount_check(spark: SparkSession, src_dir: str, enforce: bool = False) -> DataFrame:
+    """PASS/FAIL: no clean payment has a negative amount (an empty table fails)."""
+    out = checks.nonnegative(_t(spark, src_dir).clean_payments, "amount", "payments_nonnegative_amount")
+    return checks.enforce(out) if enforce else out
+
+
+def account_fk_checks(spark: SparkSession, src_dir: str, enforce: bool = False) -> DataFrame:
+    """PASS/FAIL: targeting, payment and call rows name an existing account, after and before cleaning."""
+    t = _t(spark, src_dir)
+    out = checks.account_fk_checks([
+        (t.clean_daily_targeting, "targeting_account_fk"), (t.clean_payments, "payments_account_fk"),
+        (t.clean_calls, "calls_account_fk"), (t.staged("raw_daily_targeting"), "targeting_account_fk_staged"),
+        (t.staged("raw_payments"), "payments_account_fk_staged"), (t.staged("raw_calls"), "calls_account_fk_staged")],
+        t.clean_accounts)
+    return checks.enforce(out) if enforce else out
+
+
+def golden_shape_checks(spark: SparkSession, src_dir: str) -> DataFrame:
+    """PASS/FAIL row count of the account-month table and each month's completeness status."""
+    t = _t(spark, src_dir)
+    return checks.golden_shape_checks(t.golden_account_month, t.clean_accounts)
+
+
+# ------------------------------------------------------------------ targeted-account view
+def targeted_account_month(spark: SparkSession, src_dir: str) -> DataFrame:
+    """One row per targeted account and month with attributes and recovery (source clock)."""
+    t = _t(spark, src_dir)
+    return targeted.targeted_account_month(t.staged("raw_daily_targeting"), t.staged("raw_accounts"),
+                                           t.staged("raw_payments"))
+
+
+def targeted_monthly_kpis(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Monthly targeted accounts, recovery, payers and conversion."""
+    return targeted.targeted_monthly_kpis(targeted_account_month(spark, src_dir))
+
+
+def targeted_month_comparison(spark: SparkSession, src_dir: str, base_month=targeted.BASE_MONTH,
+                              compare_month=targeted.COMPARE_MONTH) -> DataFrame:
+    """Base vs compare month of five targeted KPIs with percent change."""
+    return targeted.targeted_month_comparison(targeted_monthly_kpis(spark, src_dir), base_month, compare_month)
+
+
+def targeted_same_account_change(spark: SparkSession, src_dir: str, base_month=targeted.BASE_MONTH,
+                                 compare_month=targeted.COMPARE_MONTH) -> DataFrame:
+    """Recovery per account in both months for accounts targeted in both."""
+    return targeted.targeted_same_account_change(targeted_account_month(spark, src_dir), base_month, compare_month)
+
+
+def targeted_mix_groups(spark: SparkSession, src_dir: str, base_month=targeted.BASE_MONTH,
+                        compare_month=targeted.COMPARE_MONTH) -> DataFrame:
+    """Base-only, both-month and new compare-month target groups."""
+    return targeted.targeted_mix_groups(targeted_account_month(spark, src_dir), base_month, compare_month)
+
+
+def targeted_risk_view(spark: SparkSession, src_dir: str, partial_month=targeted.PARTIAL_MONTH) -> DataFrame:
+    """Recovery per target and conversion by risk segment before the partial month."""
+    return targeted.targeted_risk_view(targeted_account_month(spark, src_dir), partial_month)
+
+
+def targeted_dpd_view(spark: SparkSession, src_dir: str, partial_month=targeted.PARTIAL_MONTH) -> DataFrame:
+    """Recovery per target and conversion by DPD band before the partial month."""
+    return targeted.targeted_dpd_view(targeted_account_month(spark, src_dir), partial_month)
+
+
+def monthly_recovery_trend(spark: SparkSession, src_dir: str, partial_month=targeted.PARTIAL_MONTH) -> DataFrame:
+    """Monthly recovery from simply deduplicated payments with month-on-month and per-day change."""
+    return targeted.monthly_recovery_trend(_t(spark, src_dir).staged("raw_payments"), partial_month)
+
+
+def simple_call_contact_rate(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Monthly unique calls, answered calls and contact rate from whole-row deduplicated calls."""
+    from arrears.sources.raw import RAW_COLUMNS
+    return targeted.simple_call_contact_rate(_t(spark, src_dir).staged("raw_calls"), RAW_COLUMNS["raw_calls"])
+
+
+def simple_quality_summary(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Duplicate payment ids, agent and borrower row vs id counts, raw borrower mismatch of payments and calls."""
+    t = _t(spark, src_dir)
+    return targeted.simple_quality_summary(t.staged("raw_payments"), t.staged("raw_agents"),
+                                           t.staged("raw_borrowers"), t.staged("raw_calls"), t.staged("raw_accounts"))
+
+
+# ------------------------------------------------------------------ activity and identity
+def top_called_accounts(spark: SparkSession, src_dir: str, k: int = 100) -> DataFrame:
+    """The accounts with the most clean calls in each month, with answered calls and recovery."""
+    t = _t(spark, src_dir)
+    return activity.top_called_accounts(t.clean_calls, t.clean_payments, k)
+
+
+def approx_monthly_reach(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Approximate distinct accounts reached per month and channel, and distinct payers."""
+    t = _t(spark, src_dir)
+    return activity.approx_monthly_reach(interaction_account_days(spark, src_dir), t.clean_payments)
+
+
+def approx_call_duration_quantiles(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile call duration per month and vendor."""
+    return activity.approx_call_duration_quantiles(_t(spark, src_dir).clean_calls)
+
+
+def borrower_contact_clusters(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Borrower ids grouped by shared phone or e-mail across versions."""
+    return identity.borrower_contact_clusters(_t(spark, src_dir).staged("raw_borrowers"))
