@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from arrears.plans import activity, checks, claim, drivers, identity, marts, panel, quality, scenarios, targeted
+from arrears.plans import activity, checks, claim, drivers, identity, marts, models, panel, quality, scenarios, targeted
 from arrears.plans.tables import tables_for
 from arrears.sources.raw import source_row_counts as _source_row_counts
 
@@ -402,3 +402,14 @@ def approx_call_duration_quantiles(spark: SparkSession, src_dir: str) -> DataFra
 def borrower_contact_clusters(spark: SparkSession, src_dir: str) -> DataFrame:
     """Borrower ids grouped by shared phone or e-mail across versions."""
     return identity.borrower_contact_clusters(_t(spark, src_dir).staged("raw_borrowers"))
+
+
+# ------------------------------------------------------------------ models
+def payer_propensity_model(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Chance that each targeted account pays next month, from the account-month panel."""
+    return models.payer_propensity_model(counterfactual_panel(spark, src_dir))
+
+
+def targeting_effect_estimate(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Difference-in-differences estimate of the recovery effect of new targeting, per month and pooled."""
+    return models.targeting_effect_estimate(counterfactual_panel(spark, src_dir))

@@ -1,0 +1,131 @@
+"""Stateful change capture for re-sent events.
+
+``versioned_changes`` keeps, per event id, the signature of its critical
+fields, a quarantine flag and the best copy seen so far, and emits a change
+log: ``-`` retracts the previously published copy, ``+`` publishes the new
+best copy, ``!`` marks the id quarantined. A copy that arrives late - days
+after other copies or after the id was published - is applied like any
+other: it can replace the published copy or quarantine the id. Sinks fold the
+log into tables (latest event per id) or into additive aggregates (sum of
+signed measures), so corrections flow through without recomputing history.
+
+State per id is one signature, one flag and one row, held in the streaming
+state store (RocksDB recommended at scale) and restored from the checkpoint
+on restart.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+STATE_SCHEMA = T.StructType([
+    T.StructField("signature", T.StringType()),
+    T.StructField("quarantined", T.BooleanType()),
+    T.StructField("best", T.StringType()),
+    T.StructField("seq", T.LongType()),
+])
+
+_NULL = "\u0000"
+
+
+def _norm(v, text: bool) -> str:
+    if v is None or (isinstance(v, float) and pd.isna(v)) or v is pd.NaT:
+        return _NULL
+    if text:
+        return str(v).lower()
+    if isinstance(v, pd.Timestamp):
+        return v.isoformat()
+    return str(v)
+
+
+def _encode(row: dict) -> str:
+    return json.dumps({k: (None if v is None or (not isinstance(v, str) and pd.isna(v)) else str(v))
+                       for k, v in row.items()})
+
+
+def change_log_schema(staged: T.StructType, key: str) -> T.StructType:
+    fields = [T.StructField(key, staged[key].dataType), T.StructField("_op", T.StringType()),
+              T.StructField("_seq", T.LongType())]
+    fields += [f for f in staged.fields if f.name != key]
+    return T.StructType(fields)
+
+
+def _decode(payload: str, schema: T.StructType) -> dict:
+    raw = json.loads(payload)
+    out = {}
+    for f in schema.fields:
+        v = raw.get(f.name)
+        if v is None:
+            out[f.name] = None
+        elif isinstance(f.dataType, (T.TimestampNTZType, T.TimestampType)):
+            out[f.name] = pd.Timestamp(v)
+        elif isinstance(f.dataType, T.DecimalType):
+            import decimal
+            out[f.name] = decimal.Decimal(v)
+        elif isinstance(f.dataType, (T.LongType, T.IntegerType)):
+            out[f.name] = int(v)
+        elif isinstance(f.dataType, T.DateType):
+            out[f.name] = pd.Timestamp(v).date()
+        else:
+            out[f.name] = v
+    return out
+
+
+def versioned_changes(staged: DataFrame, key: str, critical: list[str], prefer_present: str | None,
+                      tie: str = "_row_id") -> DataFrame:
+    """Change log of the best unquarantined copy per ``key`` of a staged event stream.
+
+    Best copy: a non-null ``prefer_present`` column first (when given), then
+    the greatest ``tie``. Copies whose critical fields disagree (text ignoring
+    case, null a value of its own) quarantine the id for good.
+    """
+    schema = staged.schema
+    text = {c: isinstance(schema[c].dataType, T.StringType) for c in critical}
+    row_cols = [f.name for f in schema.fields]
+    out_schema = change_log_schema(schema, key)
+    data_fields = [f for f in schema.fields]
+
+    def rank(row: dict) -> tuple:
+        present = 0 if prefer_present is None else int(row.get(prefer_present) is not None)
+        return (present, row.get(tie) or 0)
+
+    def step(key_value: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        if state.exists:
+            signature, quarantined, best_json, seq = state.get
+            best = _decode(best_json, T.StructType(data_fields)) if best_json else None
+        else:
+            signature, quarantined, best, seq = None, False, None, 0
+        before = None if quarantined else best
+        for pdf in batches:
+            pdf = pdf.astype(object).where(pd.notna(pdf), None)
+            for rec in pdf.to_dict("records"):
+                sig = "\u0001".join(_norm(rec[c], text[c]) for c in critical)
+                if signature is None:
+                    signature = sig
+                elif sig != signature:
+                    quarantined = True
+                if best is None or rank(rec) > rank(best):
+                    best = {c: rec[c] for c in row_cols}
+        after = None if quarantined else best
+        events = []
+        if before is not None and (after is None or _encode(before) != _encode(after)):
+            seq += 1
+            events.append({**before, key: key_value[0], "_op": "-", "_seq": seq})
+        if after is not None and (before is None or _encode(before) != _encode(after)):
+            seq += 1
+            events.append({**after, key: key_value[0], "_op": "+", "_seq": seq})
+        if quarantined and (not state.exists or not state.get[1]):
+            seq += 1
+            events.append({key: key_value[0], "_op": "!", "_seq": seq})
+        state.update((signature, quarantined, _encode(best) if best else None, seq))
+        if events:
+            yield pd.DataFrame(events, columns=[f.name for f in out_schema.fields])
+
+    return (staged.filter(staged[key].isNotNull()).groupBy(key)
+            .applyInPandasWithState(step, out_schema, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout))
