@@ -2,21 +2,23 @@
 
 Sources re-send events. A copy that agrees with the original on every
 critical field is a harmless duplicate; a copy that disagrees makes the whole
-id untrustworthy and the id is quarantined. Both decisions are made by one
-aggregation keyed on the event id:
+id untrustworthy and the id is quarantined. Both decisions are made in one
+pass keyed on the event id:
 
 * conflict: for each critical field, ``min != max`` or a mix of null and
-  non-null values. That is the same answer as counting distinct values with
-  null as a value, but needs no ``Expand`` of the input per distinct column.
-* survivor: ``max_by`` over a struct ordering (nulls lowest).
-
-Partial aggregation collapses copies before the shuffle, and event ids repeat
-only a handful of times, so the key never skews.
+  non-null values over all copies of the id. That is the same answer as
+  counting distinct values with null as a value, but needs no ``Expand`` of
+  the input per distinct column.
+* survivor: the first copy by the ranking order.
+
+Both are window functions over one partitioning and ordering, so the job
+shuffles the events once by id and sorts once. Event ids repeat only a
+handful of times, so the key never skews.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,14 +30,20 @@ def _comparable(df: DataFrame, c: str) -> Column:
     return col
 
 
-def conflict_expr(df: DataFrame, critical: list[str]) -> Column:
-    """Aggregate expression: true when any critical field holds two distinct values (null counts as one)."""
-    n = F.count(F.lit(1))
+def conflict_expr(df: DataFrame, critical: list[str], window=None) -> Column:
+    """True when any critical field holds two distinct values across copies (null counts as one).
+
+    Used as an aggregate (``window`` None) or over a whole-key window.
+    """
+    def over(c: Column) -> Column:
+        return c if window is None else c.over(window)
+
+    n = over(F.count(F.lit(1)))
     parts = []
     for c in critical:
         v = _comparable(df, c)
-        cnt = F.count(v)
-        parts.append((F.min(v) != F.max(v)) | ((cnt > 0) & (cnt < n)))
+        cnt = over(F.count(v))
+        parts.append((over(F.min(v)) != over(F.max(v))) | ((cnt > 0) & (cnt < n)))
     out = parts[0]
     for p in parts[1:]:
         out = out | p
@@ -43,17 +51,20 @@ def conflict_expr(df: DataFrame, critical: list[str]) -> Column:
 
 
 def keyed_versions(df: DataFrame, key: str, critical: list[str], order: list[Column]) -> DataFrame:
-    """One row per non-null ``key``: ``_conflict`` and the best copy's columns.
+    """One row per non-null ``key``: the best copy's columns and ``_conflict``.
 
-    ``order`` ranks copies, greatest first, compared left to right.
+    ``order`` ranks copies, greatest first, compared left to right (nulls
+    lowest). One shuffle on the key and one sort by (key, order) serve both
+    the ranking and the whole-key conflict test.
     """
-    ranking = F.struct(*[o.alias(f"o{i}") for i, o in enumerate(order)])
-    rest = [c for c in df.columns if c != key]
-    agg = (df.filter(F.col(key).isNotNull())
-           .groupBy(key)
-           .agg(conflict_expr(df, critical).alias("_conflict"),
-                F.max_by(F.struct(*[F.col(c) for c in rest]), ranking).alias("_best")))
-    return agg.select(key, "_conflict", "_best.*")
+    ranked = Window.partitionBy(key).orderBy(*[o.desc_nulls_last() for o in order])
+    whole = ranked.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (df.filter(F.col(key).isNotNull())
+            .withColumn("_conflict", conflict_expr(df, critical, whole))
+            .withColumn("_rank", F.row_number().over(ranked))
+            .filter(F.col("_rank") == 1)
+            .drop("_rank")
+            .select(key, "_conflict", *[c for c in df.columns if c != key]))
 
 
 def quarantine_list(versions: DataFrame, key: str) -> DataFrame:
@@ -75,8 +86,6 @@ def conflicting_ids(df: DataFrame, key: str, critical: list[str]) -> DataFrame:
 
 def earliest_per_key(df: DataFrame, key: str, time_col: str, tie: str = "_row_id") -> DataFrame:
     """Per non-null ``key`` the row with the earliest ``time_col`` (null times last), then least ``tie``."""
-    rest = [c for c in df.columns if c != key]
-    ranking = F.struct(F.col(time_col).isNull().alias("late"), F.col(time_col).alias("t"), F.col(tie).alias("r"))
-    return (df.filter(F.col(key).isNotNull()).groupBy(key)
-            .agg(F.min_by(F.struct(*[F.col(c) for c in rest]), ranking).alias("_s"))
-            .select(key, "_s.*"))
+    w = Window.partitionBy(key).orderBy(F.col(time_col).asc_nulls_last(), F.col(tie).asc())
+    return (df.filter(F.col(key).isNotNull()).withColumn("_rank", F.row_number().over(w))
+            .filter(F.col("_rank") == 1).drop("_rank"))

@@ -151,12 +151,13 @@ def golden_account_month(dim: DataFrame, months: DataFrame, horizon: DataFrame,
     complete = F.when(F.last_day("month_start") <= F.col("observed_through"), F.lit(1)).otherwise(F.lit(0))
     targeted = (F.when(F.coalesce(F.col("target_rows"), F.lit(0)) > 0, F.lit(1)).otherwise(F.lit(0))
                 if "target_rows" in measures else F.lit(0))
+    types = {f.name: f.dataType for r in rollups for f in r.schema.fields}
     filled = []
     for m in measures:
         if m in NULLABLE_MEASURES:
             filled.append(F.col(m))
         else:
-            filled.append(F.coalesce(F.col(m), F.lit(0).cast(out.schema[m].dataType)).alias(m))
+            filled.append(F.coalesce(F.col(m), F.lit(0).cast(types[m])).alias(m))
     return out.select(
         "month_start", "account_id", "borrower_id", "loan_type", "principal_amount", "outstanding_amount", "dpd",
         "dpd_bucket", "risk_segment", "account_status", "account_timezone", "city", "state",

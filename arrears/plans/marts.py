@@ -165,3 +165,35 @@ def attempt_frequency(golden: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("accounts"), mean("payer_flag").alias("payer_rate"),
                  mean("successful_recovery").alias("recovery_per_account"),
                  mean(F.when(F.col("complaint_count") > 0, 1).otherwise(0)).alias("complaint_account_rate")))
+
+
+# Evidence labels attached to the descriptive marts: how far each may be read causally.
+CONVERSION_EVIDENCE = "CORRELATION / NON-EXCLUSIVE ATTRIBUTION"
+VENDOR_EVIDENCE = "STRONG DESCRIPTIVE EVIDENCE FOR CONTACT RATE; NOT RECOVERY CAUSALITY"
+HOUR_EVIDENCE = "STRONG DESCRIPTIVE EVIDENCE FOR CONTACT RATE; NOT CAUSAL RECOVERY"
+FREQUENCY_EVIDENCE = "CORRELATION; SUSCEPTIBLE TO SELECTION BIAS"
+
+# Report order of the monthly call-count buckets.
+FREQUENCY_BUCKET_ORDER = ["0", "1", "2", "3-5", "6-10", "11+"]
+
+
+def with_evidence(df: DataFrame, label: str) -> DataFrame:
+    return df.withColumn("evidence_level", F.lit(label))
+
+
+def channel_conversion_evidence(conversion: DataFrame) -> DataFrame:
+    return with_evidence(conversion, CONVERSION_EVIDENCE).orderBy("month_start", "channel")
+
+
+def vendor_calling_evidence(vendor: DataFrame) -> DataFrame:
+    return with_evidence(vendor, VENDOR_EVIDENCE).orderBy(F.col("month_start"), F.col("contact_rate").desc())
+
+
+def calling_hour_evidence(hourly: DataFrame) -> DataFrame:
+    return with_evidence(hourly, HOUR_EVIDENCE).orderBy("month_start", "hour_ist")
+
+
+def attempt_frequency_evidence(frequency: DataFrame) -> DataFrame:
+    order = F.array_position(F.array(*[F.lit(b) for b in FREQUENCY_BUCKET_ORDER]),
+                             F.col("monthly_call_frequency_bucket"))
+    return with_evidence(frequency, FREQUENCY_EVIDENCE).orderBy(F.col("month_start"), order)

@@ -1,0 +1,9 @@
+SELECT *, 'CORRELATION; SUSCEPTIBLE TO SELECTION BIAS' AS evidence_level FROM (
+SELECT month_start,
+  CASE WHEN calls_total = 0 THEN '0' WHEN calls_total = 1 THEN '1' WHEN calls_total = 2 THEN '2'
+       WHEN calls_total BETWEEN 3 AND 5 THEN '3-5' WHEN calls_total BETWEEN 6 AND 10 THEN '6-10' ELSE '11+' END
+    AS monthly_call_frequency_bucket,
+  count(*) AS accounts, avg(payer_flag) AS payer_rate, avg(CAST(successful_recovery AS DOUBLE)) AS recovery_per_account,
+  avg(CASE WHEN complaint_count > 0 THEN 1 ELSE 0 END) AS complaint_account_rate
+FROM golden_account_month GROUP BY 1, 2
+)

@@ -27,13 +27,16 @@ from arrears.plans.staging import stage_table
 from arrears.sources.raw import read_raw
 
 # Layers written to the checkpoint folder when one is configured, with their partition column.
+# Clean event tables feed several consumers each (rollups, observed months,
+# data horizon, marts); each consumer prunes different columns, so without a
+# written copy Spark would recompute the dedupe and account join per consumer.
 PERSISTED = {
-    "payment_versions": None,
-    "call_versions": None,
-    "whatsapp_versions": None,
+    "clean_daily_targeting": None,
     "clean_payments": None,
     "clean_calls": None,
-    "clean_daily_targeting": None,
+    "clean_whatsapp_events": None,
+    "clean_promises_to_pay": None,
+    "clean_complaints": None,
     "golden_account_month": "month_start",
 }
 
@@ -114,7 +117,7 @@ class RecoveryTables:
 
     @cached_property
     def payment_versions(self) -> DataFrame:
-        return self._keep("payment_versions", ev.payment_versions(self.staged("raw_payments")))
+        return ev.payment_versions(self.staged("raw_payments"))
 
     @cached_property
     def payment_conflicts(self) -> DataFrame:
@@ -126,7 +129,7 @@ class RecoveryTables:
 
     @cached_property
     def call_versions(self) -> DataFrame:
-        return self._keep("call_versions", ev.call_versions(self.staged("raw_calls")))
+        return ev.call_versions(self.staged("raw_calls"))
 
     @cached_property
     def call_conflicts(self) -> DataFrame:
@@ -138,7 +141,7 @@ class RecoveryTables:
 
     @cached_property
     def whatsapp_versions(self) -> DataFrame:
-        return self._keep("whatsapp_versions", ev.whatsapp_versions(self.staged("raw_whatsapp_events")))
+        return ev.whatsapp_versions(self.staged("raw_whatsapp_events"))
 
     @cached_property
     def whatsapp_conflicts(self) -> DataFrame:
@@ -146,15 +149,17 @@ class RecoveryTables:
 
     @cached_property
     def clean_whatsapp_events(self) -> DataFrame:
-        return ev.clean_whatsapp_events(self.whatsapp_versions, self.clean_accounts)
+        return self._keep("clean_whatsapp_events",
+                          ev.clean_whatsapp_events(self.whatsapp_versions, self.clean_accounts))
 
     @cached_property
     def clean_promises_to_pay(self) -> DataFrame:
-        return ev.clean_promises_to_pay(self.staged("raw_promises_to_pay"), self.clean_accounts)
+        return self._keep("clean_promises_to_pay",
+                          ev.clean_promises_to_pay(self.staged("raw_promises_to_pay"), self.clean_accounts))
 
     @cached_property
     def clean_complaints(self) -> DataFrame:
-        return ev.clean_complaints(self.staged("raw_complaints"), self.clean_accounts)
+        return self._keep("clean_complaints", ev.clean_complaints(self.staged("raw_complaints"), self.clean_accounts))
 
     @cached_property
     def clean_call_dispositions(self) -> DataFrame:

@@ -133,6 +133,26 @@ def attempt_frequency(spark: SparkSession, src_dir: str) -> DataFrame:
     return marts.attempt_frequency(_t(spark, src_dir).golden_account_month)
 
 
+def channel_conversion_evidence(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Seven-day conversion labelled as non-exclusive correlation, by month and channel."""
+    return marts.channel_conversion_evidence(channel_conversion_7d(spark, src_dir))
+
+
+def vendor_calling_evidence(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Vendor calling mart with its evidence label, best contact rate first within a month."""
+    return marts.vendor_calling_evidence(vendor_calling(spark, src_dir))
+
+
+def calling_hour_evidence(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Calling-hour mart with its evidence label."""
+    return marts.calling_hour_evidence(calling_hour(spark, src_dir))
+
+
+def attempt_frequency_evidence(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Attempt-frequency mart with its evidence label, buckets in call-count order."""
+    return marts.attempt_frequency_evidence(attempt_frequency(spark, src_dir))
+
+
 # ------------------------------------------------------------------ claim tests
 def monthly_performance(spark: SparkSession, src_dir: str) -> DataFrame:
     """Month-by-month recovery performance used to test the growth claim."""
