@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from arrears.plans import activity, checks, claim, drivers, identity, marts, models, panel, quality, scenarios, targeted
+from arrears.plans import activity, checks, claim, drivers, events, identity, marts, masters, models, panel, quality
+from arrears.plans import scenarios, targeted
+from arrears.plans.staging import stage_table
 from arrears.plans.tables import tables_for
 from arrears.sources.raw import source_row_counts as _source_row_counts
 
@@ -433,3 +435,42 @@ def payer_propensity_model(spark: SparkSession, src_dir: str) -> DataFrame:
 def targeting_effect_estimate(spark: SparkSession, src_dir: str) -> DataFrame:
     """Difference-in-differences estimate of the recovery effect of new targeting, per month and pooled."""
     return models.targeting_effect_estimate(counterfactual_panel(spark, src_dir))
+
+
+# ------------------------------------------------------------------ optional loads
+# SMS, field-visit, call-attempt, vendor and status-history loads are not part of
+# every delivery. Each entry point takes such a load as a DataFrame in its raw
+# layout (``_row_id``, the text columns of ``RAW_COLUMNS``, ``_ingested_at``), for
+# example ``read_raw(spark, folder, "raw_sms_events")``, and cleans it against the
+# masters of ``src_dir``.
+def clean_sms_events(spark: SparkSession, src_dir: str, raw_sms: DataFrame) -> DataFrame:
+    """SMS events linked to the account master, in the account's IST calendar."""
+    return events.clean_sms_events(stage_table(raw_sms, "raw_sms_events"), _t(spark, src_dir).clean_accounts)
+
+
+def clean_field_visits(spark: SparkSession, src_dir: str, raw_visits: DataFrame) -> DataFrame:
+    """Field visits linked to the account master with parsed coordinates."""
+    return events.clean_field_visits(stage_table(raw_visits, "raw_field_visits"), _t(spark, src_dir).clean_accounts)
+
+
+def clean_call_attempts(spark: SparkSession, src_dir: str, raw_attempts: DataFrame) -> DataFrame:
+    """Call attempts linked to accounts, flagged when their call is a clean call of the same account."""
+    t = _t(spark, src_dir)
+    return events.clean_call_attempts(stage_table(raw_attempts, "raw_call_attempts"), t.clean_accounts,
+                                      t.clean_calls)
+
+
+def clean_vendors(spark: SparkSession, src_dir: str, raw_vendors: DataFrame) -> DataFrame:
+    """Telephony vendors, trimmed and typed."""
+    return masters.clean_vendors(stage_table(raw_vendors, "raw_vendor_telephony"))
+
+
+def clean_account_status_history(spark: SparkSession, src_dir: str, raw_history: DataFrame) -> DataFrame:
+    """Account status changes linked to the account master, flagged when recorded before the change."""
+    return events.clean_account_status_history(stage_table(raw_history, "raw_account_status_history"),
+                                               _t(spark, src_dir).clean_accounts)
+
+
+def account_status_history_checks(spark: SparkSession, src_dir: str, raw_history: DataFrame) -> DataFrame:
+    """One row: status-history rows checked and the count and share recorded before their change."""
+    return quality.status_history_anomalies(clean_account_status_history(spark, src_dir, raw_history))
