@@ -20,6 +20,11 @@ def sf_dir(scale: str) -> str:
     return os.path.join(data_root(), scale)
 
 
+_ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+# Python workers import the package as well; they inherit PYTHONPATH from the JVM.
+os.environ["PYTHONPATH"] = os.pathsep.join(p for p in [_ROOT, os.environ.get("PYTHONPATH", "")] if p)
+
+
 @pytest.fixture(scope="session")
 def spark():
     checkpoints = tempfile.mkdtemp(prefix="arrears-test-ckpt-")

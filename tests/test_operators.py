@@ -208,6 +208,19 @@ def test_connected_components_match_union_find(spark):
     assert {r.node: r.component for r in got.collect()} == _union_find(edges, nodes)
 
 
+def test_connected_components_follow_long_chains(spark):
+    # a 200-node chain in shuffled id order, far longer than any fixed round budget
+    import random
+    order = [f"N{i:03d}" for i in range(200)]
+    random.Random(7).shuffle(order)
+    edges = [(order[i], f"link{i}") for i in range(199)] + [(order[i + 1], f"link{i}") for i in range(199)]
+    edges += [("Z1", "lonely"), ("Z2", "other")]
+    nodes = order + ["Z1", "Z2", "Z3"]
+    got = connected_components(spark.createDataFrame([(n,) for n in nodes], "node string"),
+                               spark.createDataFrame(edges, "node string, key string"))
+    assert {r.node: r.component for r in got.collect()} == _union_find(edges, nodes)
+
+
 def test_nonnegative_check_fails_on_empty_input(spark):
     empty = spark.createDataFrame([], "amount decimal(18,2)")
     r = checks.nonnegative(empty, "amount", "t").first()
