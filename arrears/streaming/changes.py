@@ -12,15 +12,20 @@ signed measures), so corrections flow through without recomputing history.
 State per id is one signature, one flag and one row, held in the streaming
 state store (RocksDB recommended at scale) and restored from the checkpoint
 on restart.
+
+Only the state step runs in Python. Signatures, ranks and the row payload
+(``to_json`` of the staged row) are Spark expressions evaluated before it, and
+the payload is decoded with ``from_json`` after it, so the Python function
+compares strings and numbers per id and never parses or types a row.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
@@ -28,25 +33,20 @@ STATE_SCHEMA = T.StructType([
     T.StructField("signature", T.StringType()),
     T.StructField("quarantined", T.BooleanType()),
     T.StructField("best", T.StringType()),
+    T.StructField("present", T.IntegerType()),
+    T.StructField("tie", T.LongType()),
     T.StructField("seq", T.LongType()),
 ])
 
+# Null is a value of its own in a signature; fields are joined with a separator.
 _NULL = "\u0000"
+_SEP = "\u0001"
 
-
-def _norm(v, text: bool) -> str:
-    if v is None or (isinstance(v, float) and pd.isna(v)) or v is pd.NaT:
-        return _NULL
-    if text:
-        return str(v).lower()
-    if isinstance(v, pd.Timestamp):
-        return v.isoformat()
-    return str(v)
-
-
-def _encode(row: dict) -> str:
-    return json.dumps({k: (None if v is None or (not isinstance(v, str) and pd.isna(v)) else str(v))
-                       for k, v in row.items()})
+# Row payload format: microsecond timestamps so a decoded row equals the staged one.
+PAYLOAD_OPTIONS = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
 
 
 def change_log_schema(staged: T.StructType, key: str) -> T.StructType:
@@ -56,25 +56,50 @@ def change_log_schema(staged: T.StructType, key: str) -> T.StructType:
     return T.StructType(fields)
 
 
-def _decode(payload: str, schema: T.StructType) -> dict:
-    raw = json.loads(payload)
-    out = {}
-    for f in schema.fields:
-        v = raw.get(f.name)
-        if v is None:
-            out[f.name] = None
-        elif isinstance(f.dataType, (T.TimestampNTZType, T.TimestampType)):
-            out[f.name] = pd.Timestamp(v)
-        elif isinstance(f.dataType, T.DecimalType):
-            import decimal
-            out[f.name] = decimal.Decimal(v)
-        elif isinstance(f.dataType, (T.LongType, T.IntegerType)):
-            out[f.name] = int(v)
-        elif isinstance(f.dataType, T.DateType):
-            out[f.name] = pd.Timestamp(v).date()
-        else:
-            out[f.name] = v
-    return out
+def signature(staged: DataFrame, critical: list[str]) -> Column:
+    """Critical fields as one string: text ignoring case (as the batch dedupe compares), null its own value."""
+    parts = []
+    for c in critical:
+        v = F.lower(F.col(c)) if isinstance(staged.schema[c].dataType, T.StringType) else F.col(c).cast("string")
+        parts.append(F.coalesce(v, F.lit(_NULL)))
+    return F.concat_ws(_SEP, *parts)
+
+
+def _step(key_value: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    if state.exists:
+        sig, quarantined, best, present, tie, seq = state.get
+    else:
+        sig, quarantined, best, present, tie, seq = None, False, None, -1, 0, 0
+    was_quarantined = quarantined
+    before = None if quarantined else best
+    for pdf in batches:
+        sigs = pdf["_sig"]
+        if sig is None:
+            sig = sigs.iat[0]
+        if not quarantined and bool((sigs != sig).any()):
+            quarantined = True
+        pres = pdf["_present"].to_numpy()
+        ties = pdf["_tie"].to_numpy()
+        top = pres.max()
+        top_tie = ties[pres == top].max()
+        if (int(top), int(top_tie)) > (present, tie):
+            i = int(((pres == top) & (ties == top_tie)).argmax())
+            best, present, tie = pdf["_payload"].iat[i], int(top), int(top_tie)
+    after = None if quarantined else best
+    ops, payloads = [], []
+    if before is not None and before != after:
+        ops.append("-")
+        payloads.append(before)
+    if after is not None and before != after:
+        ops.append("+")
+        payloads.append(after)
+    if quarantined and not was_quarantined:
+        ops.append("!")
+        payloads.append(None)
+    state.update((sig, quarantined, best, present, tie, seq + len(ops)))
+    if ops:
+        yield pd.DataFrame({"_key": [key_value[0]] * len(ops), "_op": ops,
+                            "_seq": list(range(seq + 1, seq + 1 + len(ops))), "_payload": payloads})
 
 
 def versioned_changes(staged: DataFrame, key: str, critical: list[str], prefer_present: str | None,
@@ -82,50 +107,22 @@ def versioned_changes(staged: DataFrame, key: str, critical: list[str], prefer_p
     """Change log of the best unquarantined copy per ``key`` of a staged event stream.
 
     Best copy: a non-null ``prefer_present`` column first (when given), then
-    the greatest ``tie``. Copies whose critical fields disagree (text ignoring
-    case, null a value of its own) quarantine the id for good.
+    the greatest ``tie``; among equal copies the first seen stays. Copies whose
+    critical fields disagree (text ignoring case, null a value of its own)
+    quarantine the id for good.
     """
     schema = staged.schema
-    text = {c: isinstance(schema[c].dataType, T.StringType) for c in critical}
-    row_cols = [f.name for f in schema.fields]
-    out_schema = change_log_schema(schema, key)
-    data_fields = [f for f in schema.fields]
-
-    def rank(row: dict) -> tuple:
-        present = 0 if prefer_present is None else int(row.get(prefer_present) is not None)
-        return (present, row.get(tie) or 0)
-
-    def step(key_value: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            signature, quarantined, best_json, seq = state.get
-            best = _decode(best_json, T.StructType(data_fields)) if best_json else None
-        else:
-            signature, quarantined, best, seq = None, False, None, 0
-        before = None if quarantined else best
-        for pdf in batches:
-            pdf = pdf.astype(object).where(pd.notna(pdf), None)
-            for rec in pdf.to_dict("records"):
-                sig = "\u0001".join(_norm(rec[c], text[c]) for c in critical)
-                if signature is None:
-                    signature = sig
-                elif sig != signature:
-                    quarantined = True
-                if best is None or rank(rec) > rank(best):
-                    best = {c: rec[c] for c in row_cols}
-        after = None if quarantined else best
-        events = []
-        if before is not None and (after is None or _encode(before) != _encode(after)):
-            seq += 1
-            events.append({**before, key: key_value[0], "_op": "-", "_seq": seq})
-        if after is not None and (before is None or _encode(before) != _encode(after)):
-            seq += 1
-            events.append({**after, key: key_value[0], "_op": "+", "_seq": seq})
-        if quarantined and (not state.exists or not state.get[1]):
-            seq += 1
-            events.append({key: key_value[0], "_op": "!", "_seq": seq})
-        state.update((signature, quarantined, _encode(best) if best else None, seq))
-        if events:
-            yield pd.DataFrame(events, columns=[f.name for f in out_schema.fields])
-
-    return (staged.filter(staged[key].isNotNull()).groupBy(key)
-            .applyInPandasWithState(step, out_schema, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout))
+    rest = [f for f in schema.fields if f.name != key]
+    present = F.lit(0) if prefer_present is None else F.col(prefer_present).isNotNull().cast("int")
+    prepared = staged.filter(F.col(key).isNotNull()).select(
+        F.col(key).alias("_key"),
+        signature(staged, critical).alias("_sig"),
+        present.cast("int").alias("_present"),
+        F.coalesce(F.col(tie).cast("long"), F.lit(0).cast("long")).alias("_tie"),
+        F.to_json(F.struct(*[F.col(f.name) for f in rest]), PAYLOAD_OPTIONS).alias("_payload"))
+    key_type = schema[key].dataType.simpleString()
+    out = f"_key {key_type}, _op string, _seq long, _payload string"
+    log = prepared.groupBy("_key").applyInPandasWithState(_step, out, STATE_SCHEMA, "append",
+                                                          GroupStateTimeout.NoTimeout)
+    row = F.from_json("_payload", T.StructType(rest), PAYLOAD_OPTIONS)
+    return log.select(F.col("_key").alias(key), "_op", "_seq", row.alias("_r")).select(key, "_op", "_seq", "_r.*")
