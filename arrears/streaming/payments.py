@@ -41,6 +41,8 @@ def payment_changes(raw_stream: DataFrame) -> DataFrame:
 
 
 def _apply_batch(changes: DataFrame, batch_id: int, accounts: DataFrame, out_dir: str) -> None:
+    # two outputs read the batch; keeping it avoids running the state step twice
+    changes = changes.persist()
     rows = changes.filter(F.col("_op").isin("+", "-"))
     linked = link_accounts(rows, accounts, zone="account").select(*CLEAN_PAYMENT_COLUMNS, "_op", "_seq")
     linked = linked.persist()
@@ -54,6 +56,7 @@ def _apply_batch(changes: DataFrame, batch_id: int, accounts: DataFrame, out_dir
                    F.sum(F.when(F.col("amount").isNotNull(), s).otherwise(F.lit(0))).cast("bigint").alias("d_amounts")))
     write_batch(deltas, out_dir, "daily_deltas", batch_id)
     linked.unpersist()
+    changes.unpersist()
 
 
 def start_clean_payments(raw_stream: DataFrame, accounts: DataFrame, out_dir: str, checkpoint_dir: str,
