@@ -13,8 +13,8 @@ back to edges is a skew-split shuffle join under adaptive execution. No pair
 of ids is ever materialised.
 
 Each round checks for convergence with one count and cuts lineage by
-writing its labels as parquet under the session's checkpoint folder and
-reading them back. A written table also carries its real size, whereas a
+writing its labels as parquet under the session's checkpoint folder (which
+must be set) and reading them back. A written table also carries its real size, whereas a
 checkpointed plan keeps the size estimate of the joins that built it, which
 grows with every round.
 """
@@ -29,17 +29,22 @@ from pyspark.sql import functions as F
 
 
 class _Rounds:
-    """Where the rounds of one run write their tables (a fresh folder per run)."""
+    """Where the rounds of one run write their tables (a fresh folder per run).
+
+    The rounds need the session's shared checkpoint folder: only a written
+    table cuts both the lineage and the size estimate of the round.
+    """
 
     def __init__(self, df: DataFrame):
         self.spark = df.sparkSession
         root = self.spark.sparkContext.getCheckpointDir()
-        self.folder = os.path.join(root, f"components-{uuid.uuid4().hex[:12]}") if root else None
+        if not root:
+            raise RuntimeError("connected components write each round to the checkpoint folder; set "
+                               "spark.checkpoint.dir (or SparkContext.setCheckpointDir) first")
+        self.folder = os.path.join(root, f"components-{uuid.uuid4().hex[:12]}")
         self.n = 0
 
     def cut(self, df: DataFrame) -> DataFrame:
-        if self.folder is None:
-            return df.persist()
         self.n += 1
         path = os.path.join(self.folder, f"step-{self.n:04d}")
         df.write.mode("overwrite").parquet(path)
