@@ -12,9 +12,15 @@ from __future__ import annotations
 import atexit
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 #: What separates words: space, tab, line feed, vertical tab, form feed, carriage return.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -66,3 +72,32 @@ def uniform(seed: int, *by: Column) -> Column:
     """A number above 0 and below 1 that depends on the seed and the given columns alone."""
     bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *by), 11)
     return (bits.cast("double") + F.lit(0.5)) / F.lit(float(1 << 53))
+
+
+def with_text_columns(docs: DataFrame, columns: str, start: Callable[[], Callable[[list[str]], dict]],
+                      text: str = "text", most_characters: int = 2_000_000) -> DataFrame:
+    """Add ``columns`` (names and types as in DDL), computed in Python from the text column.
+
+    ``start`` runs once per task and returns a function from a list of texts
+    (null as empty) to a list of values for each new column. It gets whole
+    texts, as many at a time as stay below ``most_characters``, or a single
+    longer one. Other columns pass through; those with a new column's name are replaced.
+    """
+    added = StructType.fromDDL(columns)
+    kept = docs.drop(*added.names)
+    schema = StructType([*kept.schema, *added])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        function, types = start(), to_arrow_schema(added).types
+        for batch in batches:
+            lengths = pc.fill_null(pc.utf8_length(batch[text]), 0).to_numpy(zero_copy_only=False)
+            group = np.cumsum(lengths) // most_characters
+            cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(group)]
+            for a, b in zip(cuts, cuts[1:]):
+                if a < b:
+                    part = batch.slice(a, b - a)
+                    made = function([x or "" for x in part[text].to_pylist()])
+                    yield pa.RecordBatch.from_arrays(
+                        [*part.columns, *[pa.array(made[n], t) for n, t in zip(added.names, types)]], names=schema.names)
+
+    return kept.mapInArrow(run, schema)
