@@ -9,7 +9,9 @@ Jaccard similarity of 0.85 or more, and groups are the connected components.
    more than half their values, so a text enters only the lists of its rarest
    values, enough that one of them must be shared. A passage that thousands of
    texts quote is in none of their rarest values and makes no candidates.
-3. Long lists are worked off in rounds. In each, some members of a list lead and
+3. Texts in long lists are listed anew by the rarest values of their full sets,
+   which leaves out all that differ in more than a link allows. Lists that are
+   long even so hold copies; they are worked off in rounds. In each, some members of a list lead and
    are compared with all others; texts that are already in one component need no
    comparison any more, so thousands of near copies cost a few rounds of stars
    and not all their pairs. Rounds end when no list holds an uncompared pair
@@ -38,10 +40,11 @@ SKETCH = 48
 #: Sketches of linked texts share at least so many values: a share of 0.85 gives
 #: fewer once in a hundred million pairs. Smaller sets are compared as a whole.
 LEAST_SHARED = 24
-#: The union sketch of linked texts shows this similarity at least, with the same certainty.
-LEAST_ESTIMATE = 0.5
-#: Members of a list that lead in the first round; each later round has twice as many.
-LEADERS = 32
+#: The union sketch of linked texts shows this similarity at least, but for one pair in a million.
+LEAST_ESTIMATE = 0.55
+#: Longest list in which all members are compared at once, and number of members
+#: that lead in a longer one in the first round; each later round has twice as many.
+LEADERS = 128
 
 
 def _sketches(texts: list[str]) -> dict[str, list]:
@@ -50,21 +53,39 @@ def _sketches(texts: list[str]) -> dict[str, list]:
             "set_key": [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets]}
 
 
-def _index_length(n: Column, sketched: Column) -> Column:
-    """How many of its rarest values a sketch must be listed under."""
-    whole = n <= LINKED * SKETCH // 100  # a linked set is then in its sketch as a whole, too
-    return F.when(whole, n - F.ceil(n * LINKED / 100) + 1).otherwise(sketched - LEAST_SHARED + 1).cast("int")
+def _indexed(sets: DataFrame, length: Column) -> DataFrame:
+    """``id``, ``n`` and ``keys`` of ``sets`` (``id``, ``n``, ``values``): of the ``length``
+    rarest values of a set, those that other sets share; sets without any are left out."""
+    listed = sets.select("id", F.explode("values").alias("value"))
+    shared = listed.groupBy("value").agg(F.count("*").alias("lists")).filter("lists > 1")
+    rarest = (listed.join(shared, "value").groupBy("id")
+              .agg(F.array_sort(F.collect_list(F.struct("lists", "value"))).alias("rarest")))  # no more than the set has
+    # Values that no other set has come first.
+    return (sets.select("id", "n", F.size("values").alias("size"), length.cast("int").alias("length")).join(rarest, "id")
+            .withColumn("length", F.col("length") - F.col("size") + F.size("rarest")).filter("length > 0")
+            .select("id", "n", F.slice("rarest", F.lit(1), F.col("length"))["value"].alias("keys")))
 
 
-def _indexed(classes: DataFrame) -> DataFrame:
-    """``id``, ``n`` and ``keys``, the rare values that a class shares with others; classes without any are left out."""
-    values = classes.select("id", "n", F.size("sketch").alias("sketched"), F.explode("sketch").alias("value"))
-    shared = values.groupBy("value").agg(F.count("*").alias("lists")).filter("lists > 1")
-    alone = F.col("sketched") - F.size("rarest")  # values that no other class has come first
-    return (values.join(shared, "value").groupBy("id", "n", "sketched")
-            .agg(F.array_sort(F.collect_list(F.struct("lists", "value"))).alias("rarest"))  # at most a sketch
-            .withColumn("length", _index_length(F.col("n"), F.col("sketched")) - alone).filter("length > 0")
-            .select("id", "n", F.slice("rarest", F.lit(1), F.col("length"))["value"].alias("keys")))
+def _index(classes: DataFrame, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``id``, ``n`` and ``keys`` of all classes that could have a link, and their texts (``id``, ``text``)."""
+    whole = F.col("n") - F.ceil(F.col("n") * LINKED / 100) + 1
+    in_sketch = F.col("n") <= LINKED * SKETCH // 100  # then a linked set is in its sketch as a whole, too
+    first = written(_indexed(classes.select("id", "n", F.col("sketch").alias("values")),
+                             F.when(in_sketch, whole).otherwise(F.size("values") - LEAST_SHARED + 1)), "index")
+    texts = written(docs.join(first.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
+                    .select(F.col("doc_id").alias("id"), "text"), "indexed-texts")
+    lists = first.select("id", F.explode("keys").alias("key"))
+    long = lists.groupBy("key").agg(F.count("*").alias("n")).filter(F.col("n") > LEADERS).select("key")
+    crowded = written(lists.join(long, "key").groupBy("id").agg(F.collect_set("key").alias("long")), "long-lists")
+    if crowded.isEmpty():
+        return first, texts
+    sets = written(with_text_columns(texts.join(crowded, "id", "left_semi"), "values array<long>", _full_sets)
+                   .select("id", F.size("values").alias("n"), "values"), "full-sets")
+    second = _indexed(sets, whole).select("id", F.col("keys").alias("more"))
+    none = F.array().cast("array<bigint>")
+    keys = F.array_union(F.array_except("keys", F.coalesce("long", none)), F.coalesce("more", none))
+    return written(first.join(crowded, "id", "left").join(second, "id", "left").select("id", "n", keys.alias("keys"))
+                   .filter(F.size("keys") > 0), "index"), texts
 
 
 def _leaders(open_: DataFrame, most: int, turn: int) -> DataFrame:
@@ -128,10 +149,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                       .agg(F.min(F.struct("doc_id", "n_shingles", "sketch")).alias("one"))
                       .select("set_key", F.col("one.doc_id").alias("id"), F.col("one.n_shingles").alias("n"), "one.sketch"),
                       "classes")
-    indexed = written(_indexed(classes), "indexed")
+    indexed, texts = _index(classes, docs)
     sketches = written(classes.join(indexed, "id", "left_semi").select("id", "sketch"), "indexed-sketches")
-    texts = written(docs.join(indexed.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
-                    .select(F.col("doc_id").alias("id"), "text"), "indexed-texts")
     side = lambda c: texts.select(F.col("id").alias(c), F.col("text").alias(f"{c}_text"))
 
     open_, links, turn = indexed.withColumn("component", F.col("id")), None, 0
@@ -160,6 +179,10 @@ def _start():
     return _sketches
 
 
+def _full_sets():
+    return lambda texts: {"values": shingle_sets(texts)}
+
+
 def _components(links: DataFrame) -> DataFrame:
     """``id`` and ``component``, the least id that is reachable, of all linked ids."""
     edges = links.select(F.col("a").alias("node"), F.col("a").alias("key")).union(links.select("b", "a"))
