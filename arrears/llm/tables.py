@@ -59,7 +59,7 @@ def _remove(spark: SparkSession, folder: str) -> None:
 def written(df: DataFrame, name: str) -> DataFrame:
     """The same rows, read back from a table in the shared folder."""
     path = new_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -101,7 +101,7 @@ def _verified(pieces: DataFrame) -> DataFrame:
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The records in a folder of archives: ``file``, ``at`` (offset in bytes), ``header`` and ``payload`` (binary).
+    """The records in a folder of archives: ``file``, ``header`` and ``payload`` (binary).
 
     A folder without records gives no rows. What follows a record whose length is wrong is not reached.
     """
@@ -121,13 +121,14 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     part = F.struct("at", F.hex("piece").alias("hex"))
     mended = (cut.withColumn("owner", owner).filter("owner is not null").join(pieces.select(*key, "piece"), key)
               .groupBy("file", "owner").agg(F.array_sort(F.collect_list(part)).alias("parts"))  # of one record
-              .select("file", F.col("owner").alias("at"),
-                      F.unhex(F.array_join(F.col("parts.hex"), START.encode().hex().upper())).alias("piece")))
-    plain = places.filter(F.col("real") & whole).join(pieces.select(*key, "piece"), key).select("file", "at", "piece")
+              .select("file", F.unhex(F.array_join(F.col("parts.hex"), START.encode().hex().upper())).alias("piece")))
+    # Few pieces are no record of their own, so that the others need not be shuffled.
+    other = written(cut.select(*key), "other-pieces")
+    plain = pieces.filter("block > 0 or size > 0").join(other, key, "left_anti").select("file", "piece")
     head = F.substring_index(F.col("piece").cast("string"), "\r\n\r\n", 1)
     size = F.regexp_extract("header", r"(?i)(?:^|\r\n)Content-Length:[ \t]*([0-9]+)", 1).cast("int")
     return plain.union(mended).withColumn("header", head).select(
-        "file", "at", "header", F.substring(F.col("piece"), F.octet_length("header") + 5, size).alias("payload"))
+        "file", "header", F.substring(F.col("piece"), F.octet_length("header") + 5, size).alias("payload"))
 
 
 def archived_pages(records: DataFrame) -> DataFrame:
