@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-TIMESTAMP_LAYOUT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-DATE_LAYOUT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-MONEY_LAYOUT = r"^-?[0-9]+(\.[0-9]{1,2})?$"
-INTEGER_LAYOUT = r"^-?[0-9]+$"
+TIMESTAMP_LAYOUT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+DATE_LAYOUT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+MONEY_LAYOUT = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
+INTEGER_LAYOUT = r"^-?[0-9]+\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -54,7 +54,7 @@ def parse_integer(c: str | Column) -> Column:
 
 def parse_decimal(c: str | Column, precision: int = 10, scale: int = 6) -> Column:
     """Plain decimal (optional minus, digits, optional fraction) to DECIMAL(p,s)."""
-    return _guarded(c, r"^-?[0-9]+(\.[0-9]+)?$", f"decimal({precision},{scale})")
+    return _guarded(c, r"^-?[0-9]+(\.[0-9]+)?\z", f"decimal({precision},{scale})")
 
 
 PARSERS = {

@@ -85,7 +85,7 @@ def enforce(checks: DataFrame) -> DataFrame:
 
     Check results hold a handful of rows, so reading the failures is cheap.
     """
-    failed = checks.filter(F.col("result") == "FAIL").limit(20).collect()
+    failed = checks.filter(F.col("result") == "FAIL").collect()
     if failed:
         names = ", ".join(str(r[0]) for r in failed)
         raise ContractViolation(f"contract checks failed: {names}")

@@ -54,7 +54,8 @@ def payer_propensity_model(panel: DataFrame, reg_param: float = 0.01, max_iter:
     ``month_start``, ``split`` (train / holdout / score), ``label`` (null when
     the next month is not yet complete) and ``payer_probability``.
     """
-    am = next_month_labels(account_months(panel).filter(F.col("targeted_flag") == 1))
+    # The next month decides the label whether or not the account is targeted again in it.
+    am = next_month_labels(account_months(panel)).filter(F.col("targeted_flag") == 1)
     am = am.fillna(0.0, subset=[c for c in FEATURES])
     labelled = am.filter(F.col("label").isNotNull() & (F.col("_label_complete") == 1))
     holdout_month = labelled.agg(F.max("month_start").alias("h"))

@@ -249,3 +249,10 @@ def test_struct_schema_helpers_keep_types(spark):
     df = spark.createDataFrame([(1, "x")], T.StructType([T.StructField("a", T.LongType()),
                                                          T.StructField("b", T.StringType())]))
     assert keyed_versions(df, "b", ["a"], [F.col("a")]).columns == ["b", "_conflict", "a"]
+
+
+def test_values_that_end_in_a_line_end_do_not_parse(spark):
+    from arrears.functions import parse
+    row = spark.createDataFrame([("2026-01-01 10:00:00\n", "2026-01-01\n", "12\n")], "t string, d string, n string").select(
+        parse.parse_timestamp("t"), parse.parse_date("d"), parse.parse_money("n"), parse.parse_integer("n"), parse.parse_decimal("n"))
+    assert list(row.first()) == [None] * 5
