@@ -5,7 +5,7 @@ write. A payload that was stored before becomes a revisit record that refers to
 the page that has it.
 
 Reading splits an archive at every line that looks like the start of a record;
-Spark deals the pieces to many tasks. A page may itself contain such a line, so
+Spark deals archives, and parts of those that are not compressed, to many tasks. A page may itself contain such a line, so
 each piece is only a candidate: from its length field follows where the next
 record must start. Records are the candidates that are reached from the start of
 the file along these offsets, found by pointer jumping: in each round, what is
@@ -24,6 +24,8 @@ START = "WARC/1.1\r\n"
 PAGE = "urn:page:"
 #: Payloads with fewer bytes are stored each time.
 LEAST_SHARED = 0
+#: Most records in an archive. One task reads a compressed archive, so that this bounds its work.
+ARCHIVE_RECORDS = 10_000
 
 
 def base32_sha1(data: Column) -> Column:
@@ -35,7 +37,7 @@ def base32_sha1(data: Column) -> Column:
 def write_archives(pages: DataFrame, folder: str, least_shared: int = LEAST_SHARED) -> None:
     """Write a record for each row of ``pages`` (``page_id``, ``url``, ``html``) to new archives in ``folder``.
 
-    Of the pages that share a payload of ``least_shared`` bytes or more, the one with the
+    Archives are compressed with gzip. Of the pages that share a payload of ``least_shared`` bytes or more, the one with the
     largest page_id has it and the others refer to it. A null page counts as
     empty. Control characters in a url are dropped, a null url is left out. Rows
     without page_id are written with an empty id; repeated rows are all written.
@@ -58,7 +60,8 @@ def write_archives(pages: DataFrame, folder: str, least_shared: int = LEAST_SHAR
         line("Content-Length", F.when(F.col("revisit"), 0).otherwise(F.octet_length("body"))),
         F.lit("\r\n"), F.when(F.col("revisit"), "").otherwise(F.col("body")), F.lit("\r\n"))
     (rows.withColumn("digest", digest).join(holders, "digest", "left").withColumn("revisit", F.coalesce(shared, F.lit(False)))
-     .select(record.alias("value")).write.option("lineSep", "\r\n").text(folder))  # a record ends in two line ends
+     .select(record.alias("value")).write.option("compression", "gzip").option("maxRecordsPerFile", ARCHIVE_RECORDS)
+     .option("lineSep", "\r\n").text(folder))  # a record ends in two line ends
 
 
 def _reached(steps: DataFrame) -> DataFrame:
