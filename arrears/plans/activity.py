@@ -4,22 +4,24 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from arrears.functions.measures import code_is, count_when
-from arrears.operators.topk import top_k_per_group
 
 MONEY_TOTAL = "decimal(38,2)"
 
 
-def top_called_accounts(calls: DataFrame, payments: DataFrame, k: int = 100, buckets: int = 64) -> DataFrame:
-    """Per month the ``k`` accounts with most clean calls (ties by account id), answered calls and recovery."""
+def top_called_accounts(calls: DataFrame, payments: DataFrame, k: int = 100) -> DataFrame:
+    """Per month the ``k`` accounts with most clean calls (ties by account id), answered calls and recovery.
+
+    Spark keeps the first ``k`` of each task before it brings a month together.
+    """
     per = (calls.filter(F.col("month_start").isNotNull())
            .groupBy("month_start", "account_id")
            .agg(F.count(F.lit(1)).alias("calls"), count_when(code_is("call_status", "ANSWERED")).alias("answered_calls")))
-    top = top_k_per_group(per, ["month_start"], [F.col("calls").desc(), F.col("account_id").asc()], k, "account_id",
-                          buckets)
+    order = Window.partitionBy("month_start").orderBy(F.col("calls").desc(), "account_id")
+    top = per.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
     rec = (payments.filter(code_is("payment_status", "SUCCESS") & F.col("month_start").isNotNull())
            .groupBy("month_start", "account_id").agg(F.sum("amount").alias("_rec")))
     j = top.join(rec, ["month_start", "account_id"], "left")
@@ -35,7 +37,8 @@ def approx_monthly_reach(interactions: DataFrame, payments: DataFrame, rsd: floa
     """Approximate distinct accounts reached per month and channel, plus distinct payers (channel PAYER).
 
     HyperLogLog++ sketches merge map-side, so each group ships one fixed-size
-    sketch per task whatever its size.
+    sketch per task whatever its size. ``interactions`` may repeat; payments without a month have a PAYER
+    row of their own.
     """
     reach = (interactions.groupBy(F.trunc("interaction_date", "MM").alias("month_start"), "channel")
              .agg(F.approx_count_distinct("account_id", rsd).alias("reached_accounts")))

@@ -63,9 +63,9 @@ def monthly_recovery_kpis(golden: DataFrame, agent_hours: DataFrame) -> DataFram
         "complaints", "severe_complaints")
 
 
-def interaction_account_days(calls: DataFrame, whatsapp: DataFrame, sms: DataFrame | None = None,
-                             visits: DataFrame | None = None) -> DataFrame:
-    """Distinct (account, IST date, channel) with a two-way contact."""
+def two_way_contacts(calls: DataFrame, whatsapp: DataFrame, sms: DataFrame | None = None,
+                     visits: DataFrame | None = None) -> DataFrame:
+    """Account, IST date and channel of every two-way contact."""
     parts = [
         calls.filter(code_is("call_status", "ANSWERED")).select(
             "account_id", F.col("event_date_ist").alias("interaction_date"), F.lit("VOICE").alias("channel")),
@@ -79,7 +79,13 @@ def interaction_account_days(calls: DataFrame, whatsapp: DataFrame, sms: DataFra
         parts.append(visits.filter(code_is("outcome", "CONTACTED", "PTP", "PAID")).select(
             "account_id", F.col("event_date_ist").alias("interaction_date"), F.lit("FIELD").alias("channel")))
     u = reduce(DataFrame.unionByName, parts)
-    return u.filter(F.col("interaction_date").isNotNull()).distinct()
+    return u.filter(F.col("interaction_date").isNotNull())
+
+
+def interaction_account_days(calls: DataFrame, whatsapp: DataFrame, sms: DataFrame | None = None,
+                             visits: DataFrame | None = None) -> DataFrame:
+    """Distinct (account, IST date, channel) with a two-way contact."""
+    return two_way_contacts(calls, whatsapp, sms, visits).distinct()
 
 
 def channel_conversion_7d(interactions: DataFrame, payments: DataFrame, days: int = 7) -> DataFrame:

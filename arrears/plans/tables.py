@@ -5,16 +5,19 @@ staging, masters, quarantine lists, clean events, rollups and the
 account-month table. DataFrames are built once per session and folder and
 shared by every report, so Spark sees one plan per table.
 
-When the session names a shared checkpoint folder (``spark.checkpoint.dir``),
-the heavily reused layers are written there as parquet and read back, which
-cuts their lineage and lets later jobs (and retried tasks after a lost
-executor) start from the written table instead of the raw loads. Without that
-setting every table stays a lazy plan.
+Heavily reused layers are written as parquet to the shared checkpoint folder
+(``spark.checkpoint.dir``) and read back. That cuts their lineage, lets later
+jobs (and retried tasks after a lost executor) start from the written table, and
+makes the account join the last step before a write, where adaptive execution
+can split the busiest account. When a load changes, the tables of its folder are
+built anew and the replaced ones are deleted.
 """
 
 from __future__ import annotations
 
+import atexit
 import os
+import tempfile
 import uuid
 from functools import cached_property
 
@@ -24,9 +27,9 @@ from arrears.plans import events as ev
 from arrears.plans import golden as gd
 from arrears.plans import masters as ms
 from arrears.plans.staging import stage_table
-from arrears.sources.raw import read_raw
+from arrears.sources.raw import RAW_COLUMNS, read_raw, table_path
 
-# Layers written to the checkpoint folder when one is configured, with their partition column.
+# Layers written to the checkpoint folder, with their partition column.
 # Clean event tables feed several consumers each (rollups, observed months,
 # data horizon, marts); each consumer prunes different columns, so without a
 # written copy Spark would recompute the dedupe and account join per consumer.
@@ -41,40 +44,48 @@ PERSISTED = {
 }
 
 
-def checkpoint_root(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder the session names, if any."""
-    try:
-        d = spark.conf.get("spark.checkpoint.dir", None)
-    except Exception:
-        d = None
-    if not d:
-        d = spark.sparkContext.getCheckpointDir()
-    return d or None
+def checkpoint_root(spark: SparkSession) -> str:
+    """The session's shared checkpoint folder; a local session that has none gets a temporary one."""
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not root:
+        if not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="arrears-"))
+        root = context.getCheckpointDir()
+    return root
 
 
 class RecoveryTables:
     """All layers of the recovery model over one folder of raw loads."""
 
-    def __init__(self, spark: SparkSession, src_dir: str, store: str | None = None, persist: bool | None = None):
+    def __init__(self, spark: SparkSession, src_dir: str):
         self.spark = spark
         self.src_dir = src_dir
-        root = store if store is not None else checkpoint_root(spark)
-        self.persist = bool(root) if persist is None else persist and bool(root)
-        self.store = os.path.join(root, f"recovery-tables-{uuid.uuid4().hex[:12]}") if self.persist else None
         self._staged: dict[str, DataFrame] = {}
 
     # ------------------------------------------------------------ plumbing
+    @cached_property
+    def store(self) -> str:
+        """A new folder for the written layers, deleted by ``delete`` or when the process ends."""
+        path = os.path.join(checkpoint_root(self.spark), f"recovery-tables-{uuid.uuid4().hex[:12]}")
+        atexit.register(self.delete)
+        return path
+
+    def delete(self) -> None:
+        """Delete the written layers; DataFrames that read them can no longer run."""
+        if "store" in self.__dict__ and self.spark.sparkContext._jsc is not None:  # the session still runs
+            files, path = _files(self.spark, self.store)
+            files.delete(path, True)
+
     def _keep(self, name: str, df: DataFrame) -> DataFrame:
-        if not self.persist or name not in PERSISTED:
-            return df
         path = os.path.join(self.store, name)
         w = df.write.mode("overwrite")
         part = PERSISTED[name]
         if part:
             w = w.partitionBy(part)
         w.parquet(path)
-        back = self.spark.read.parquet(path)
-        return back.select(*df.columns)
+        return self.spark.read.parquet(path).select(*df.columns)
 
     def raw(self, table: str) -> DataFrame:
         return read_raw(self.spark, self.src_dir, table)
@@ -213,14 +224,38 @@ class RecoveryTables:
         return self._keep("golden_account_month", g)
 
 
-_REGISTRY: dict[tuple, RecoveryTables] = {}
+def _files(spark: SparkSession, path: str):
+    """The file system of a path, and the path in its terms."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
+
+
+def load_versions(spark: SparkSession, src_dir: str) -> tuple:
+    """Bytes, number of files and time of the last change of each raw load in a folder."""
+    versions = []
+    for table in RAW_COLUMNS:
+        files, path = _files(spark, table_path(src_dir, table))
+        if files.exists(path):
+            content = files.getContentSummary(path)
+            versions.append((table, content.getLength(), content.getFileCount(),
+                             files.getFileStatus(path).getModificationTime()))
+    return tuple(versions)
+
+
+_REGISTRY: dict[tuple, tuple[tuple, RecoveryTables]] = {}
 
 
 def tables_for(spark: SparkSession, src_dir: str) -> RecoveryTables:
-    """The shared ``RecoveryTables`` of a session and folder (built on first use)."""
-    key = (spark.sparkContext.applicationId, id(spark), os.path.abspath(src_dir))
-    t = _REGISTRY.get(key)
-    if t is None:
-        t = RecoveryTables(spark, src_dir)
-        _REGISTRY[key] = t
-    return t
+    """The shared ``RecoveryTables`` of a session and folder, built anew once a load has changed.
+
+    DataFrames obtained before the change may read deleted tables: ask for the report again.
+    """
+    key = (spark.sparkContext.applicationId, id(spark), src_dir)
+    versions = load_versions(spark, src_dir)
+    known, tables = _REGISTRY.get(key, (None, None))
+    if known != versions:
+        if tables is not None:
+            tables.delete()
+        tables = RecoveryTables(spark, src_dir)
+        _REGISTRY[key] = (versions, tables)
+    return tables

@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from arrears.plans import activity, checks, claim, drivers, events, identity, marts, masters, models, panel, quality
-from arrears.plans import scenarios, targeted
+from arrears.plans import activity, attribution, checks, claim, drivers, events, identity, marts, masters, models
+from arrears.plans import panel, quality, scenarios, targeted
 from arrears.plans.staging import stage_table
 from arrears.plans.tables import tables_for
 from arrears.sources.raw import source_row_counts as _source_row_counts
@@ -413,7 +413,7 @@ def top_called_accounts(spark: SparkSession, src_dir: str, k: int = 100) -> Data
 def approx_monthly_reach(spark: SparkSession, src_dir: str) -> DataFrame:
     """Approximate distinct accounts reached per month and channel, and distinct payers."""
     t = _t(spark, src_dir)
-    return activity.approx_monthly_reach(interaction_account_days(spark, src_dir), t.clean_payments)
+    return activity.approx_monthly_reach(marts.two_way_contacts(t.clean_calls, t.clean_whatsapp_events), t.clean_payments)
 
 
 def approx_call_duration_quantiles(spark: SparkSession, src_dir: str) -> DataFrame:
@@ -426,6 +426,28 @@ def borrower_contact_clusters(spark: SparkSession, src_dir: str) -> DataFrame:
     return identity.borrower_contact_clusters(_t(spark, src_dir).staged("raw_borrowers"))
 
 
+# ------------------------------------------------------------------ what led to a payment
+def promise_fulfilment(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Each promise against the money received by its due date and against its recorded status."""
+    t = _t(spark, src_dir)
+    return attribution.promise_fulfilment(t.clean_promises_to_pay, t.clean_payments)
+
+
+def last_touch_recovery(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Monthly recovery credited once, to the channel of the last contact; needs the SMS and field-visit loads."""
+    t = _t(spark, src_dir)
+    contacts = marts.interaction_account_days(
+        t.clean_calls, t.clean_whatsapp_events, events.clean_sms_events(t.staged("raw_sms_events"), t.clean_accounts),
+        events.clean_field_visits(t.staged("raw_field_visits"), t.clean_accounts))
+    return attribution.last_touch_recovery(contacts, t.clean_payments)
+
+
+def recovery_by_status_at_payment(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Monthly recovery by the account's status when it paid; needs the status-history load."""
+    t = _t(spark, src_dir)
+    return attribution.recovery_by_status_at_payment(t.clean_payments, t.staged("raw_account_status_history"))
+
+
 # ------------------------------------------------------------------ models
 def payer_propensity_model(spark: SparkSession, src_dir: str) -> DataFrame:
     """Chance that each targeted account pays next month, from the account-month panel."""

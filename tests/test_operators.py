@@ -3,24 +3,28 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from arrears import reports
 from arrears.functions.parse import parse_date, parse_integer, parse_money, parse_timestamp
 from arrears.operators.components import connected_components
 from arrears.operators.dedupe import keyed_versions, quarantine_list, surviving_copies
 from arrears.operators.interval import conversion_within
 from arrears.operators.linking import link_accounts
 from arrears.operators.survivorship import survive_master
-from arrears.operators.topk import top_k_per_group
 from arrears.plans import checks
+from arrears.plans.activity import top_called_accounts
 from arrears.plans.claim import fixed_mix_decomposition
 from arrears.plans.events import PAYMENT_CRITICAL, clean_payments, payment_versions
 from arrears.plans.masters import clean_accounts
 from arrears.plans.scenarios import investment_scenarios
+from arrears.plans.tables import tables_for
+from arrears.sources.raw import RAW_COLUMNS, raw_schema
 
 TS = dt.datetime
 
@@ -168,15 +172,17 @@ def test_survivor_and_profile_conflict_ignore_case_and_accents(spark):
     assert out["B2"]._row_id == 4 and out["B2"].flag == 1 and out["B2"].distinct_profile_count == 2
 
 
-def test_top_k_matches_brute_force_with_ties(spark):
-    rows = [(m, f"A{i:03d}", (i * 37) % 11) for m in ("m1", "m2") for i in range(300)]
-    df = spark.createDataFrame(rows, "g string, k string, v long")
-    got = top_k_per_group(df, ["g"], [F.col("v").desc(), F.col("k").asc()], 7, "k", buckets=5).collect()
+def test_top_called_accounts_match_brute_force_with_ties(spark):
+    counts = {(m, f"A{i:03d}"): (i * 37) % 11 for m in (1, 2) for i in range(60)}
+    rows = [(TS(2026, m, 1).date(), a, "ANSWERED") for (m, a), n in counts.items() for _ in range(n)]
+    calls = spark.createDataFrame(rows, "month_start date, account_id string, call_status string")
+    payments = spark.createDataFrame([], "month_start date, account_id string, payment_status string, amount decimal(18,2)")
+    got = top_called_accounts(calls, payments, k=7).collect()
     exp = []
-    for m in ("m1", "m2"):
-        ranked = sorted([r for r in rows if r[0] == m], key=lambda r: (-r[2], r[1]))[:7]
-        exp += [(m, i + 1, r[1]) for i, r in enumerate(ranked)]
-    assert sorted((r.g, r["rank"], r.k) for r in got) == sorted(exp)
+    for m in (1, 2):
+        ranked = sorted((-n, a) for (month, a), n in counts.items() if month == m and n)[:7]
+        exp += [(m, i + 1, a, -n) for i, (n, a) in enumerate(ranked)]
+    assert sorted((r.month_start.month, r["rank"], r.account_id, r.calls) for r in got) == sorted(exp)
 
 
 def _union_find(edges, nodes):
@@ -256,3 +262,22 @@ def test_values_that_end_in_a_line_end_do_not_parse(spark):
     row = spark.createDataFrame([("2026-01-01 10:00:00\n", "2026-01-01\n", "12\n")], "t string, d string, n string").select(
         parse.parse_timestamp("t"), parse.parse_date("d"), parse.parse_money("n"), parse.parse_integer("n"), parse.parse_decimal("n"))
     assert list(row.first()) == [None] * 5
+
+
+def test_reports_see_rows_added_to_a_load(spark, tmp_path):
+    folder = str(tmp_path)
+    accounts = {"account_id": "LN1", "timezone": "UTC"}
+    complaint = {"complaint_id": "C1", "account_id": "LN1", "event_at": "2026-01-05 10:00:00"}
+
+    def add(table, values, row_id):
+        row = (row_id, *[values.get(c) for c in RAW_COLUMNS[table]], TS(2026, 1, 6))
+        spark.createDataFrame([row], raw_schema(table)).write.mode("append").parquet(f"{folder}/{table}.parquet")
+
+    add("raw_accounts", accounts, 1)
+    add("raw_complaints", complaint, 1)
+    assert reports.clean_complaints(spark, folder).count() == 1
+    replaced = tables_for(spark, folder).store
+    assert tables_for(spark, folder).store == replaced
+    add("raw_complaints", complaint | {"complaint_id": "C2"}, 2)
+    assert {r.complaint_id for r in reports.clean_complaints(spark, folder).collect()} == {"C1", "C2"}
+    assert not os.path.exists(replaced.removeprefix("file:"))
