@@ -11,29 +11,38 @@ def _log_sum(x: np.ndarray, axis: int) -> np.ndarray:
     return np.squeeze(top, axis) + np.log(np.exp(x - top).sum(axis=axis))
 
 
-def marginals(scores: np.ndarray, moves: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def marginals(scores: np.ndarray, moves: np.ndarray, sizes: np.ndarray,
+              weights: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For sequences padded to one length: the probability of each label at each
     place, the expected number of each transition, and each sequence's log partition sum.
 
     ``scores`` is sequences x places x labels; ``moves`` from label x to label.
+    ``weights`` tells how much a transition of each sequence counts (1 if not given).
     """
-    n, length, labels = scores.shape
-    on = np.arange(length) < sizes[:, None]
-    forward, backward = np.zeros_like(scores), np.zeros_like(scores)
-    forward[:, 0] = scores[:, 0]
+    n, length, _ = scores.shape
+    order = np.argsort(-sizes, kind="stable")  # the longest first, so that the others can stop early
+    sizes = sizes[order]
+    weights = np.ones(n) if weights is None else weights[order]
+    scores = np.ascontiguousarray(scores[order].transpose(1, 2, 0))  # sequences last: numpy adds along them fast
+    running = np.searchsorted(-sizes, -np.arange(1, length + 1), side="right")  # longer or equal
+    forward, backward, moves = np.zeros_like(scores), np.zeros_like(scores), moves[:, :, None]
+    forward[0] = scores[0]
     for t in range(1, length):
-        step = scores[:, t] + _log_sum(forward[:, t - 1, :, None] + moves, 1)
-        forward[:, t] = np.where(on[:, t, None], step, forward[:, t - 1])
+        k = running[t]
+        forward[t, :, :k] = scores[t, :, :k] + _log_sum(forward[t - 1, :, None, :k] + moves, 0)
     for t in range(length - 2, -1, -1):
-        step = _log_sum(moves + (scores[:, t + 1] + backward[:, t + 1])[:, None, :], 2)
-        backward[:, t] = np.where(on[:, t + 1, None], step, 0)
-    total = _log_sum(forward[:, -1], 1)
-    single = np.exp(forward + backward - total[:, None, None]) * on[..., None]
-    expected = np.zeros_like(moves)
+        k = running[t + 1]
+        backward[t, :, :k] = _log_sum(moves + (scores[t + 1, :, :k] + backward[t + 1, :, :k])[None], 1)
+    total = _log_sum(forward[np.maximum(sizes - 1, 0), :, np.arange(n)], 1)
+    on = np.arange(length)[:, None] < sizes
+    single = np.exp(np.where(on[:, None], forward + backward - total, -np.inf))
+    expected = np.zeros(moves.shape[:2])
     for t in range(1, length):
-        pair = forward[:, t - 1, :, None] + moves + (scores[:, t] + backward[:, t])[:, None, :] - total[:, None, None]
-        expected += (np.exp(pair) * on[:, t, None, None]).sum(0)
-    return single, expected, total
+        k = running[t]
+        pair = forward[t - 1, :, None, :k] + moves + (scores[t, :, :k] + backward[t, :, :k])[None] - total[:k]
+        expected += np.exp(pair) @ weights[:k]
+    back = np.argsort(order)
+    return single.transpose(2, 0, 1)[back], expected, total[back]
 
 
 def best_path(scores: np.ndarray, moves: np.ndarray, starts: np.ndarray) -> np.ndarray:

@@ -113,15 +113,8 @@ class LineField:
         flat, state = np.concatenate([self.weights.ravel(), self.moves.ravel()]), np.zeros((2, self.weights.size + 4))
         for step in range(1, rounds + 1):
             weights, moves = flat[:-4].reshape(-1, 2), flat[-4:].reshape(2, 2)
-            expected = np.zeros((2, 2))
-            slope = np.zeros_like(weights)
-            single, _, _ = marginals(x @ weights, moves, sizes)
-            slope += np.einsum("ntf,ntl->fl", x * weight[:, None, None], true - single)
-            for label in (0, 1):  # transitions weigh as their documents do
-                own = y == label
-                for size in np.unique(sizes[own]):
-                    some = own & (sizes == size)
-                    expected += marginals(x[some, :size] @ weights, moves, sizes[some])[1] * weight[some][0]
+            single, expected, _ = marginals(x @ weights, moves, sizes, weight)
+            slope = np.tensordot(x * weight[:, None, None], true - single, ((0, 1), (0, 1)))
             up = np.concatenate([slope.ravel(), (stays - expected).ravel()]) - penalty * flat
             state[0] = 0.9 * state[0] + 0.1 * up
             state[1] = 0.99 * state[1] + 0.01 * up ** 2
