@@ -53,8 +53,8 @@ def parse_integer(c: str | Column) -> Column:
 
 
 def parse_decimal(c: str | Column, precision: int = 10, scale: int = 6) -> Column:
-    """Plain decimal (optional minus, digits, optional fraction) to DECIMAL(p,s)."""
-    return _guarded(c, r"^-?[0-9]+(\.[0-9]+)?\z", f"decimal({precision},{scale})")
+    """Optional minus, digits and at most ``scale`` decimals to DECIMAL(p,s); more decimals give null."""
+    return _guarded(c, rf"^-?[0-9]+(\.[0-9]{{1,{scale}}})?\z", f"decimal({precision},{scale})")
 
 
 PARSERS = {

@@ -9,11 +9,13 @@ session builds each layer once.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from arrears.plans import activity, attribution, checks, claim, drivers, events, identity, marts, masters, models
 from arrears.plans import panel, quality, scenarios, targeted
 from arrears.plans.staging import stage_table
 from arrears.plans.tables import tables_for
+from arrears.sources.raw import RAW_COLUMNS, import_csv_delivery, read_raw
 from arrears.sources.raw import source_row_counts as _source_row_counts
 
 
@@ -426,6 +428,35 @@ def borrower_contact_clusters(spark: SparkSession, src_dir: str) -> DataFrame:
     return identity.borrower_contact_clusters(_t(spark, src_dir).staged("raw_borrowers"))
 
 
+def data_quality_report(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Every data-quality figure over every event load, in one ordered table for sign-off."""
+    t = _t(spark, src_dir)
+    attempts, history = clean_call_attempts(spark, src_dir), clean_account_status_history(spark, src_dir)
+    more = quality.borrower_mismatch_rates([
+        ("call_attempts", attempts), ("sms_events", clean_sms_events(spark, src_dir)),
+        ("field_visits", clean_field_visits(spark, src_dir)), ("account_status_history", history)])
+    references = duplicate_payment_references(spark, src_dir).agg(
+        F.count(F.lit(1)).alias("duplicate_payment_reference_groups"))
+    links = quality.disposition_link_integrity(t.clean_call_dispositions).union(
+        quality.disposition_link_integrity(attempts, "call_attempts"))
+    return quality.quality_figures([
+        ("record_reconciliation", record_reconciliation(spark, src_dir)),
+        ("payment_cleaning_impact", payment_cleaning_impact(spark, src_dir)),
+        ("duplicate_payment_references", references),
+        ("borrower_mismatch_rates", borrower_mismatch_rates(spark, src_dir).union(more)),
+        ("call_link_integrity", links),
+        ("targeting_quality", targeting_quality(spark, src_dir)),
+        ("master_conflict_rates", master_conflict_rates(spark, src_dir)),
+        ("timezone_impact", timezone_impact(spark, src_dir)),
+        ("account_status_history_checks", quality.status_history_anomalies(history))])
+
+
+def csv_delivery_import(spark: SparkSession, deliveries: dict[str, str], target: str) -> DataFrame:
+    """Load CSV deliveries, ``{table: path}``, into ``target`` and count the values of each column that arrive and fail to parse."""
+    import_csv_delivery(spark, deliveries, target)
+    return quality.value_counts([(table, read_raw(spark, target, table)) for table in RAW_COLUMNS if table in deliveries])
+
+
 # ------------------------------------------------------------------ what led to a payment
 def promise_fulfilment(spark: SparkSession, src_dir: str) -> DataFrame:
     """Each promise against the money received by its due date and against its recorded status."""
@@ -461,38 +492,41 @@ def targeting_effect_estimate(spark: SparkSession, src_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ optional loads
 # SMS, field-visit, call-attempt, vendor and status-history loads are not part of
-# every delivery. Each entry point takes such a load as a DataFrame in its raw
-# layout (``_row_id``, the text columns of ``RAW_COLUMNS``, ``_ingested_at``), for
-# example ``read_raw(spark, folder, "raw_sms_events")``, and cleans it against the
-# masters of ``src_dir``.
-def clean_sms_events(spark: SparkSession, src_dir: str, raw_sms: DataFrame) -> DataFrame:
+# every delivery. They are read from ``src_dir`` like the others, or passed in as a
+# DataFrame in the raw layout (``_row_id``, the text columns of ``RAW_COLUMNS``,
+# ``_ingested_at``), and cleaned against the masters of ``src_dir``.
+def _staged(spark: SparkSession, src_dir: str, table: str, raw: DataFrame | None) -> DataFrame:
+    return _t(spark, src_dir).staged(table) if raw is None else stage_table(raw, table)
+
+
+def clean_sms_events(spark: SparkSession, src_dir: str, raw_sms: DataFrame | None = None) -> DataFrame:
     """SMS events linked to the account master, in the account's IST calendar."""
-    return events.clean_sms_events(stage_table(raw_sms, "raw_sms_events"), _t(spark, src_dir).clean_accounts)
+    return events.clean_sms_events(_staged(spark, src_dir, "raw_sms_events", raw_sms), _t(spark, src_dir).clean_accounts)
 
 
-def clean_field_visits(spark: SparkSession, src_dir: str, raw_visits: DataFrame) -> DataFrame:
+def clean_field_visits(spark: SparkSession, src_dir: str, raw_visits: DataFrame | None = None) -> DataFrame:
     """Field visits linked to the account master with parsed coordinates."""
-    return events.clean_field_visits(stage_table(raw_visits, "raw_field_visits"), _t(spark, src_dir).clean_accounts)
+    return events.clean_field_visits(_staged(spark, src_dir, "raw_field_visits", raw_visits), _t(spark, src_dir).clean_accounts)
 
 
-def clean_call_attempts(spark: SparkSession, src_dir: str, raw_attempts: DataFrame) -> DataFrame:
+def clean_call_attempts(spark: SparkSession, src_dir: str, raw_attempts: DataFrame | None = None) -> DataFrame:
     """Call attempts linked to accounts, flagged when their call is a clean call of the same account."""
     t = _t(spark, src_dir)
-    return events.clean_call_attempts(stage_table(raw_attempts, "raw_call_attempts"), t.clean_accounts,
+    return events.clean_call_attempts(_staged(spark, src_dir, "raw_call_attempts", raw_attempts), t.clean_accounts,
                                       t.clean_calls)
 
 
-def clean_vendors(spark: SparkSession, src_dir: str, raw_vendors: DataFrame) -> DataFrame:
+def clean_vendors(spark: SparkSession, src_dir: str, raw_vendors: DataFrame | None = None) -> DataFrame:
     """Telephony vendors, trimmed and typed."""
-    return masters.clean_vendors(stage_table(raw_vendors, "raw_vendor_telephony"))
+    return masters.clean_vendors(_staged(spark, src_dir, "raw_vendor_telephony", raw_vendors))
 
 
-def clean_account_status_history(spark: SparkSession, src_dir: str, raw_history: DataFrame) -> DataFrame:
+def clean_account_status_history(spark: SparkSession, src_dir: str, raw_history: DataFrame | None = None) -> DataFrame:
     """Account status changes linked to the account master, flagged when recorded before the change."""
-    return events.clean_account_status_history(stage_table(raw_history, "raw_account_status_history"),
+    return events.clean_account_status_history(_staged(spark, src_dir, "raw_account_status_history", raw_history),
                                                _t(spark, src_dir).clean_accounts)
 
 
-def account_status_history_checks(spark: SparkSession, src_dir: str, raw_history: DataFrame) -> DataFrame:
+def account_status_history_checks(spark: SparkSession, src_dir: str, raw_history: DataFrame | None = None) -> DataFrame:
     """One row: status-history rows checked and the count and share recorded before their change."""
     return quality.status_history_anomalies(clean_account_status_history(spark, src_dir, raw_history))

@@ -13,7 +13,7 @@ from __future__ import annotations
 import os
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -87,15 +87,30 @@ def read_raw(spark: SparkSession, src_dir: str, table: str) -> DataFrame:
 
 
 def read_raw_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read a CSV delivery (header line, comma, optional double quotes).
+    """Read a CSV delivery of one load: a file or folder of files with the load's business columns.
 
-    CSV files carry no load order, so ``_row_id`` must be a column of the file
-    (first column) as in the parquet deliveries.
+    Files have a header line, commas, and double quotes around values that need
+    them; a quote inside a value is doubled, and quoted values may hold line breaks. Such a file
+    is read by one task, so deliver a large load as many files.
+
+    ``_row_id`` gives the load order: files by name, then lines. It is unique but has gaps.
     """
-    schema = T.StructType([T.StructField("_row_id", T.LongType(), False)]
-                          + [T.StructField(c, T.StringType(), True) for c in RAW_COLUMNS[table]])
-    return (spark.read.schema(schema).option("header", True).option("quote", '"').csv(path)
-            .withColumn("_ingested_at", F.localtimestamp()))
+    schema = T.StructType([T.StructField(c, T.StringType(), True) for c in RAW_COLUMNS[table]])
+    lines = (spark.read.schema(schema).csv(path, header=True, quote='"', escape='"', multiLine=True)
+             .select("*", F.col("_metadata.file_path").alias("_file"), F.monotonically_increasing_id().alias("_at")))
+    # Names only: the contents of the files are not read here.
+    files = (spark.read.format("binaryFile").load(path).select(F.col("_metadata.file_path").alias("_file"))
+             .select("_file", F.row_number().over(Window.orderBy("_file")).cast("long").alias("_nth")))
+    line = F.col("_at").bitwiseAND(F.lit((1 << 33) - 1))  # its place in the task that read it
+    return (lines.join(files, "_file")
+            .select((F.shiftleft("_nth", 33) + line).alias("_row_id"), *RAW_COLUMNS[table],
+                    F.localtimestamp().alias("_ingested_at")))
+
+
+def import_csv_delivery(spark: SparkSession, deliveries: dict[str, str], target: str) -> None:
+    """Load CSV deliveries, ``{table: path}``, into ``target``, a folder that every report can then read."""
+    for table, path in deliveries.items():
+        read_raw_csv(spark, path, table).write.parquet(table_path(target, table))
 
 
 def source_row_counts(spark: SparkSession, src_dir: str, tables: list[str] | None = None) -> DataFrame:
