@@ -2,11 +2,11 @@
 
 Every text is the set of its five-word shingles, hashed by one function; the
 least hashes of a set are its sketch. Two texts are linked if their full sets have a
-Jaccard similarity of 0.85 or more, and groups are the connected components.
+Jaccard similarity of 0.85 or more (or another threshold that the caller gives), and groups are the connected components.
 
 1. Texts with the same set form a class; one stands for all.
 2. Inverted lists over the values of the sketches give candidates. Linked sketches share
-   more than half their values, so a text enters only the lists of its rarest
+   many of their values, so a text enters only the lists of its rarest
    values, enough that one of them must be shared. A passage that thousands of
    texts quote is in none of their rarest values and makes no candidates.
 3. Texts in long lists are listed anew by the rarest values of their full sets,
@@ -23,6 +23,8 @@ Jaccard similarity of 0.85 or more, and groups are the connected components.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
+from math import comb
 
 import numpy as np
 import pandas as pd
@@ -33,20 +35,29 @@ from arrears.llm.shingles import shingle_sets
 from arrears.llm.tables import uniform, with_text_columns, written
 from arrears.operators.components import connected_components
 
-#: Percent of the union that two linked sets share.
+#: Percent of the union that two linked sets share, unless the caller gives another.
 LINKED = 85
 #: Values of a sketch.
 SKETCH = 48
-#: Sketches of linked texts share at least so many values: a share of 0.85 gives
-#: fewer once in a hundred million pairs. Smaller sets are compared as a whole.
-LEAST_SHARED = 24
-#: The union sketch of linked texts shows this similarity at least, but for one pair in a million.
-LEAST_ESTIMATE = 0.55
+#: How often the sketches of two linked texts may share fewer values than the index
+#: relies on, and the sketch of their union fewer than the estimate asks for.
+MISSED_BY_INDEX, MISSED_BY_ESTIMATE = 1e-8, 1e-6
 #: Longest list in which all members are compared at once, and number of members
 #: that lead in a longer one in the first round; each later round has twice as many.
 LEADERS = 128
 
 
+def _least_shared(linked: int, missed: float) -> int:
+    """The most values that two full sketches share in all but ``missed`` of the pairs with a similarity of ``linked`` percent."""
+    share, least, fewer = linked / 100, 0, 0.0
+    while least < SKETCH:
+        fewer += comb(SKETCH, least) * share ** least * (1 - share) ** (SKETCH - least)
+        if fewer > missed:
+            break
+        least += 1
+    return least
+
+
 def _sketches(texts: list[str]) -> dict[str, list]:
     sets = shingle_sets(texts)
     return {"n_shingles": [len(s) for s in sets], "sketch": [s[:SKETCH] for s in sets],
@@ -66,12 +77,13 @@ def _indexed(sets: DataFrame, length: Column) -> DataFrame:
             .select("id", "n", F.slice("rarest", F.lit(1), F.col("length"))["value"].alias("keys")))
 
 
-def _index(classes: DataFrame, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _index(classes: DataFrame, docs: DataFrame, linked: int) -> tuple[DataFrame, DataFrame]:
     """``id``, ``n`` and ``keys`` of all classes that could have a link, and their texts (``id``, ``text``)."""
-    whole = F.col("n") - F.ceil(F.col("n") * LINKED / 100) + 1
-    in_sketch = F.col("n") <= LINKED * SKETCH // 100  # then a linked set is in its sketch as a whole, too
+    whole = F.col("n") - F.ceil(F.col("n") * linked / 100) + 1
+    in_sketch = F.col("n") <= linked * SKETCH // 100  # then a linked set is in its sketch as a whole, too
+    least = _least_shared(linked, MISSED_BY_INDEX)  # smaller sets are compared as a whole
     first = written(_indexed(classes.select("id", "n", F.col("sketch").alias("values")),
-                             F.when(in_sketch, whole).otherwise(F.size("values") - LEAST_SHARED + 1)), "index")
+                             F.when(in_sketch, whole).otherwise(F.size("values") - least + 1)), "index")
     texts = written(docs.join(first.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
                     .select(F.col("doc_id").alias("id"), "text"), "indexed-texts")
     lists = first.select("id", F.explode("keys").alias("key"))
@@ -104,11 +116,11 @@ def _leaders(open_: DataFrame, most: int, turn: int) -> DataFrame:
     return open_.join(others, "id", "left").withColumn("lead", F.coalesce(lead, F.lit(False))).drop("others")
 
 
-def _candidates(open_: DataFrame) -> DataFrame:
+def _candidates(open_: DataFrame, linked: int) -> DataFrame:
     """Pairs ``a``, ``b`` of a leader and another member, each pair in the first list that both are in."""
     listed = open_.withColumn("key", F.explode("keys"))
     a, b = listed.filter("lead").alias("a"), listed.alias("b")
-    sizes = F.least("a.n", "b.n") * 100 >= F.greatest("a.n", "b.n") * LINKED
+    sizes = F.least("a.n", "b.n") * 100 >= F.greatest("a.n", "b.n") * linked
     once = ~F.col("b.lead") | (F.col("a.id") < F.col("b.id"))
     first = F.array_min(F.array_intersect("a.keys", "b.keys")) == F.col("a.key")
     return (a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.component") != F.col("b.component"))
@@ -116,40 +128,43 @@ def _candidates(open_: DataFrame) -> DataFrame:
             .select(F.col("a.id").alias("a"), F.col("b.id").alias("b")))
 
 
-def _similar(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+def _similar(pairs: DataFrame, sketches: DataFrame, linked: int) -> DataFrame:
     """Pairs that the sketch of their union, the least values of both, leaves open."""
     side = lambda c: sketches.select(F.col("id").alias(c), F.col("sketch").alias(f"{c}_sketch"))
     union = F.slice(F.array_sort(F.array_union("a_sketch", "b_sketch")), 1, SKETCH)
     shared = F.size(F.array_intersect(F.array_intersect("a_sketch", "b_sketch"), union))
     return (pairs.join(side("a"), "a").join(side("b"), "b")
-            .filter(shared >= LEAST_ESTIMATE * F.size(union)).select("a", "b"))
+            .filter(shared * SKETCH >= _least_shared(linked, MISSED_BY_ESTIMATE) * F.size(union)).select("a", "b"))
 
 
-def _linked(a_text: pd.Series, b_text: pd.Series) -> pd.Series:
+def _are_linked(linked: int) -> Callable[[Column, Column], Column]:
     """Whether the full shingle sets of two texts are similar enough."""
     def one(a: str, b: str) -> bool:
         x, y = shingle_sets([a, b])
         both = len(np.intersect1d(x, y, assume_unique=True))
-        return 100 * both >= LINKED * (len(x) + len(y) - both)
-    return pd.Series([one(a, b) for a, b in zip(a_text, b_text)], dtype=bool)
+        return 100 * both >= linked * (len(x) + len(y) - both)
+
+    def all_(a_text: pd.Series, b_text: pd.Series) -> pd.Series:
+        return pd.Series([one(a, b) for a, b in zip(a_text, b_text)], dtype=bool)
+    return F.pandas_udf(all_, "boolean")
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, linked: int = LINKED) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for each row of ``docs`` (``doc_id``, ``text``).
 
     ``component_id`` is the least doc_id of the group, and ``kept`` is true for
     that document alone. A text that is null or has no words is linked with
-    nothing. Rows with the same doc_id and text get the same answer; a row
+    nothing. Two texts are linked from a similarity of ``linked`` percent on. Rows with the same doc_id and text get the same answer; a row
     without doc_id is kept and has no component. More columns are left out.
     """
-    linked = F.pandas_udf(_linked, "boolean")
+    are_linked = _are_linked(linked)
     docs = docs.select("doc_id", "text")
     rows = written(with_text_columns(docs, "n_shingles long, set_key binary, sketch array<long>", _start).drop("text"), "sketches")
     classes = written(rows.filter("n_shingles > 0 and doc_id is not null").groupBy("set_key")
                       .agg(F.min(F.struct("doc_id", "n_shingles", "sketch")).alias("one"))
                       .select("set_key", F.col("one.doc_id").alias("id"), F.col("one.n_shingles").alias("n"), "one.sketch"),
                       "classes")
-    indexed, texts = _index(classes, docs)
+    indexed, texts = _index(classes, docs, linked)
     sketches = written(classes.join(indexed, "id", "left_semi").select("id", "sketch"), "indexed-sketches")
     side = lambda c: texts.select(F.col("id").alias(c), F.col("text").alias(f"{c}_text"))
 
@@ -158,9 +173,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         led = written(_leaders(open_, LEADERS << turn, turn), f"round-{turn}")
         if led.filter("lead").isEmpty():
             break
-        pairs = written(_similar(_candidates(led), sketches), f"pairs-{turn}")
+        pairs = written(_similar(_candidates(led, linked), sketches, linked), f"pairs-{turn}")
         new = written(pairs.join(side("a"), "a").join(side("b"), "b")
-                      .filter(linked("a_text", "b_text")).select("a", "b"), f"links-{turn}")
+                      .filter(are_linked("a_text", "b_text")).select("a", "b"), f"links-{turn}")
         links = new if links is None else links.union(new)
         components = _components(links)
         open_ = (led.filter("not lead").drop("lead", "component").join(components, "id", "left")
@@ -189,12 +204,12 @@ def _components(links: DataFrame) -> DataFrame:
     return connected_components(edges.select("node"), edges).select(F.col("node").alias("id"), "component")
 
 
-def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, linked: int = LINKED) -> DataFrame:
     """The documents of which ``near_duplicates`` keeps one for each group.
 
     Rows that repeat a doc_id count as one document; rows without doc_id all stay.
     """
-    keep = near_duplicates(docs).filter("kept and doc_id is not null").select("doc_id")
+    keep = near_duplicates(docs, linked).filter("kept and doc_id is not null").select("doc_id")
     named = docs.filter("doc_id is not null").join(keep, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     return named.select(*docs.columns).union(docs.filter("doc_id is null"))
 

@@ -25,8 +25,8 @@ def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
-    return drop_near_duplicates(docs)
+    """Keep one document of each group of near copies, which share at least 80 percent of their shingles."""
+    return drop_near_duplicates(docs, linked=80)
 
 
 def secret_scan(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from arrears.llm import mixing, neardup, neighbours, privacy, quality, secrets, sharding, tokenizing, toxicity, warc
 from arrears.llm.tables import new_folder
 
@@ -112,6 +113,24 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert kept.columns == ["doc_id", "text", "lang", "source", "n_chars"] and kept.count() == len(set(label))
 
 
+def test_near_copies_at_a_lower_threshold(spark):
+    rng = random.Random(12)
+    texts = []
+    for n, changed in [(30, 1), (54, 1), (404, 8), (84, 1)]:  # similarity 0.68, 0.82, 0.82 and 0.88
+        for _ in range(10):
+            base = [f"w{rng.randrange(10 ** 6)}" for _ in range(n)]
+            copy = list(base)
+            for k in range(changed):
+                copy[(2 * k + 1) * n // (2 * changed)] = "other"
+            texts += [" ".join(base), " ".join(copy)]
+    docs = documents(spark, texts)
+    shingles = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in (t.split() for t in texts)]
+    share = [len(a & b) / len(a | b) for a, b in zip(shingles[::2], shingles[1::2])]
+    assert neardup.drop_near_duplicates(docs, linked=60).count() == len(share)
+    assert [r.doc_id for r in corpus_pipeline.near_duplicates(spark, docs, "").orderBy("doc_id").collect()] == [
+        i for i in range(len(texts)) if i % 2 == 0 or share[i // 2] < 0.8]
+
+
 def test_quality_counts_and_verdict(spark):
     rng = random.Random(5)
     good = ["\n".join(words(rng, 30) + "." for _ in range(4)) for _ in range(60)]
