@@ -2,16 +2,17 @@
 
 Insults are often written to slip past word lists: "1d10t", "s t u p i d",
 "looooser". Each such word is taken for a noisy copy of a plain one. Every
-character stands for one or more letters at a cost, which gives a lattice of readings; Viterbi
-decoding picks the reading that a character language model of the corpus finds
+character stands for one or more letters at a cost, and a space between single characters for
+itself or for nothing, which gives a lattice of readings; Viterbi decoding picks the reading that a character language model of the corpus finds
 likeliest. The words of a text, read this way, then enter a logistic regression
-learned from labelled documents.
+learned from labelled documents. In scoring, words of the regression are also found if
+the lattice spells them in a reading that is not the likeliest.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -33,11 +34,14 @@ LEAST_DOCUMENTS = 3
 
 _PLAIN = re.compile(r"[^\W\d_]+").findall
 _SIGNS = re.escape("@$!|+*")
-#: A sign or digit between letters, letters one by one, or a letter three times in a row.
+#: A word of letters and signs or digits, characters one by one, or a letter three times in a row.
 _DISGUISED = re.compile(
-    rf"(?<![\w{_SIGNS}])(?=[a-z\d{_SIGNS}]*[\d{_SIGNS}][a-z])(?=[\d{_SIGNS}]*[a-z])[a-z\d{_SIGNS}]{{3,40}}(?![\w{_SIGNS}])"
-    r"|(?<!\w)[a-z](?:[ ._-][a-z]){3,40}(?!\w)"
+    rf"(?<![\w{_SIGNS}])(?=[\d{_SIGNS}]*[a-z])(?=[a-z]*[\d{_SIGNS}])[a-z\d{_SIGNS}]{{3,40}}(?![\w{_SIGNS}])"
+    rf"|(?<!\w)[a-z\d{_SIGNS}](?:[ ._-][a-z\d{_SIGNS}]){{2,}}(?!\w)"
     r"|(?<!\w)[a-z]*([a-z])\1\1[a-z]*(?!\w)").finditer
+_HAS_LETTER = re.compile("[a-z]").search
+#: Signs around a word, which may belong to the sentence.
+_EDGES = re.compile(rf"([{_SIGNS}]*)(.*?)([{_SIGNS}]*)").fullmatch
 _LETTER = np.zeros(256, np.int64)
 _LETTER[np.arange(ord("a"), ord("z") + 1)] = np.arange(1, 27)
 _LETTER[np.arange(ord("A"), ord("Z") + 1)] = np.arange(1, 27)
@@ -63,33 +67,89 @@ def count_letters(docs: DataFrame) -> np.ndarray:
 class Reader:
     """Finds the plain reading of disguised words."""
 
-    def __init__(self, counts: np.ndarray):
+    def __init__(self, counts: np.ndarray, known: Iterable[str] = ()):
+        """``known`` words are found wherever the characters can stand for them."""
+        self.known = frozenset(known)
+        self.starts = {w[:n] for w in self.known for n in range(len(w) + 1)}
         self.counts = counts
-        self.cost = -np.log((counts + 0.5) / (counts + 0.5).sum(2, keepdims=True))
+        self.cost = (-np.log((counts + 0.5) / (counts + 0.5).sum(2, keepdims=True))).tolist()
         self.read = lru_cache(maxsize=100_000)(self._read)
 
-    def _read(self, word: str) -> str:
-        """Viterbi decoding over the last two letters. A run of one character may stand for one letter or two."""
-        best = {(0, 0): (0.0, "")}
-        for run in re.finditer(r"(.)\1*", re.sub(r"[ ._-]", "", word)):
-            char, size = run[1], len(run[0])
-            readings = [letter * n for letter in DISGUISES.get(char, char) for n in ((1,) if size == 1 else (1, 2))]
+    def _read(self, word: str) -> frozenset[str]:
+        """The words of the likeliest reading; signs at an edge are read as letters and, in another reading, left out."""
+        spaced = word[1] in " ._-"
+        word = re.sub(r"(.)\1{3,}", r"\1\1\1", word[::2] if spaced else word)  # more than three say no more than three
+        if spaced:
+            return frozenset([*self._decode(word, True), *self._decode(word, False), *self._spell(word)])
+        before, core, after = _EDGES(word).groups()
+        found = {w for form in {word, core + after, before + core, core} for w in self._decode(form, False)}
+        for start in range(len(before) + 1):
+            found.update(w for end, ws in self._known_from(word, start).items() if end >= len(before + core) for w in ws)
+        return frozenset(found)
+
+    def _decode(self, word: str, spaced: bool) -> list[str]:
+        """Viterbi decoding over the last two letters. A run of one character may stand for one letter or two;
+        if ``spaced``, a word may end after each character."""
+        best: dict = {(0, 0): (0.0, None)}
+        for run in re.finditer(r"(.)\1*", word):
             step: dict = {}
+            readings = _readings(run[1], len(run[0]), spaced and run.end() < len(word), spaced)
             for (a, b), (cost, text) in best.items():
-                for reading in readings:
+                for reading, letters in readings:
                     x, y, total = a, b, cost
-                    for letter in reading:
-                        c = ord(letter) - 96 if "a" <= letter <= "z" else 0
-                        total, x, y = total + self.cost[x, y, c], y, c
+                    for c in letters:
+                        total, x, y = total + self.cost[x][y][c], y, c
                     if total < step.get((x, y), (np.inf,))[0]:
-                        step[x, y] = total, text + reading
+                        step[x, y] = total, (text, reading)
             best = step
-        return min((cost + self.cost[a, b, 0], text) for (a, b), (cost, text) in best.items())[1]
+        text = min(((cost + (self.cost[a][b][0] if b else 0), (a, b)) for (a, b), (cost, _) in best.items()))[1]
+        parts, last = [], best[text][1]
+        while last:
+            last, part = last
+            parts.append(part)
+        return _PLAIN("".join(reversed(parts)))
+
+    def _known_from(self, word: str, start: int) -> dict[int, list[str]]:
+        """Known words that the characters from ``start`` on can stand for, by where they end."""
+        found, begun = {}, {""}
+        for i in range(start, len(word)):
+            again = begun if i > start and word[i] == word[i - 1] else set()  # a repeated character may stand for nothing
+            begun = {b + c for b in begun for c in DISGUISES.get(word[i], word[i]) if b + c in self.starts} | again
+            if not begun:
+                break
+            if ends := sorted(begun & self.known):
+                found[i + 1] = ends
+        return found
+
+    def _spell(self, word: str) -> list[str]:
+        """Known words in characters that stood one by one: those, side by side, that leave the fewest characters and are the longest."""
+        best: list = [(0, None)] + [(-1, None)] * len(word)
+        for i in range(len(word)):
+            gain, words = best[i]
+            best[i + 1] = max(best[i + 1], (gain, words), key=lambda x: x[0])
+            for end, found in self._known_from(word, i).items():
+                if gain + end - i - 1 > best[end][0]:
+                    best[end] = gain + end - i - 1, (words, found)
+        out, last = [], best[-1][1]
+        while last:
+            last, found = last
+            out += found
+        return out
 
     def words(self, text: str) -> set[str]:
         """Words of a text in lower case, those in disguise in their plain reading, too."""
         text = text.lower()
-        return {*_PLAIN(text), *(self.read(m[0]) for m in _DISGUISED(text))}
+        return {*_PLAIN(text), *(w for m in _DISGUISED(text) if _HAS_LETTER(m[0]) for w in self.read(m[0]))}
+
+
+@lru_cache(maxsize=None)
+def _readings(char: str, size: int, end: bool, spaced: bool) -> list[tuple[str, list[int]]]:
+    """What a run of ``size`` equal characters, three at most, may stand for, with the numbers of its letters."""
+    forms = ["{0}"] if size == 1 else ["{0}", "{0}{0}"]
+    if spaced:
+        forms += ["{0} {0}"] * (size > 1) + ["{0}{0} {0}", "{0} {0}{0}"] * (size > 2)
+    texts = [form.format(letter) + gap for form in forms for letter in DISGUISES.get(char, char) for gap in ["", " "][:1 + end]]
+    return [(t, [ord(c) - 96 if "a" <= c <= "z" else 0 for c in t]) for t in texts]
 
 
 class Regression:
@@ -160,7 +220,7 @@ def score_toxicity(docs: DataFrame, reader: Reader, model: Regression) -> DataFr
 
     def start():
         counts, known = shared.value
-        own = Reader(counts)
+        own = Reader(counts, known.place)
         return lambda texts: {"score": [known.score(own.words(t)) for t in texts]}
 
     return with_text_columns(docs, "score double", start)

@@ -173,6 +173,19 @@ def test_disguised_insults_score_high(spark):
     assert scores[200] > 0.5 and scores[201] > 0.5 and scores[202] < 0.5 and scores[203] < 0.5
 
 
+def test_insults_are_read_in_any_disguise(spark):
+    # Disguised spellings are made up for the test.
+    disguised = ["1 d 1 0 t", "s t u p 1 d", "idi07", "dumba$$", "such a s t u p i d!", "an a s s", "1d10t!!", "w0rthle55", "loooser", "*$tup1d*"]
+    insults = ["idiot", "stupid", "idiot", "dumbass", "stupid", "ass", "idiot", "worthless", "loser", "stupid"]
+    calm = "the thing is to remain a loose crowd and clap downtown in rome with no media or idioms"
+    texts = [f"{calm} {words(random.Random(i), 9)}" + (f" {insults[i // 2 % 10]}" if i % 2 else "") for i in range(400)]
+    docs = documents(spark, texts + disguised + ["such a thing 10 20 30", "1 2 3 4", "great!!! 5$"])
+    reader = toxicity.Reader(toxicity.count_letters(docs))
+    model = toxicity.train_toxicity(docs, spark.createDataFrame([(i, i % 2) for i in range(400)], "doc_id long, toxic int"), reader)
+    scores = [r.score for r in toxicity.score_toxicity(docs, reader, model).orderBy("doc_id").collect()][400:]
+    assert [s > 0.5 for s in scores] == [True] * len(disguised) + [False] * 3
+
+
 def test_personal_data_model_finds_what_patterns_find(spark):
     rng = random.Random(8)
     # Addresses and numbers are made up for the test.
