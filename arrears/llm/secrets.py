@@ -33,18 +33,28 @@ _ASSIGNED = _matches(r"(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x2
                      least=12, group=2, flags=re.IGNORECASE)
 _ASSIGNED_WORD = re.compile(r"pass|secret|token|api", re.ASCII | re.IGNORECASE).search
 
+_KEY_BEGINS, _KEY_ENDS = (re.compile(rf"-----{edge} [A-Z ]{{0,40}}PRIVATE KEY-----").search for edge in ("BEGIN", "END"))
+
+
+def _private_keys(text: str) -> Found:
+    """Private keys in PEM, headers and all, up to the next END line; each character is read once."""
+    found, at = [], 0
+    while (begin := _KEY_BEGINS(text, at)) and (end := _KEY_ENDS(text, begin.end())):
+        at = end.end()
+        found.append((begin.start(), at))
+    return found
+
+
 #: Rules in the order in which findings that start together are listed: name,
 #: version (raise it when the rule changes) and function from a text to spans.
 RULES: dict[str, tuple[int, Callable[[str], Found]]] = {
     "assign": (1, lambda text: _ASSIGNED(text) if _ASSIGNED_WORD(text) else []),
     "access": (1, lambda text: _matches(r"AKIA[A-Z0-9]+", least=18)(text) if "AKIA" in text else []),
     "hex": (1, _matches(r"[0-9a-f]{16,}")),
-    "private_key": (1, lambda text: _matches(
-        r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----[^-]*-----END [A-Z ]{0,40}PRIVATE KEY-----")(text)
-        if "PRIVATE KEY-----" in text else []),
+    "private_key": (2, lambda text: _private_keys(text) if "PRIVATE KEY-----" in text else []),
     "web_token": (1, lambda text: _matches(r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}")(text)
                   if "eyJ" in text else []),
-    "url_login": (1, lambda text: _matches(r"[a-z][a-z0-9+.-]{1,20}://[^\s/:@]{1,80}:[^\s/@]{3,80}@[A-Za-z0-9]")(text)
+    "url_login": (2, lambda text: _matches(r"[a-z][a-z0-9+.-]{1,20}://[^\s/:@]*:[^\s/@]{3,}@[A-Za-z0-9]")(text)
                   if "://" in text else []),
 }
 #: The rules whose findings are counted one by one in the report.

@@ -73,6 +73,17 @@ def test_ledger_scans_each_content_once_per_rule_version(spark):
     assert [r.text for r in secrets.redact_secrets(docs, ledger).orderBy("doc_id").collect()] == ["x [secret] y", None, "plain"]
 
 
+def test_long_and_unusual_secrets_are_redacted(spark):
+    # Keys, tokens and passwords are made up for the test.
+    key = ("-----BEGIN RSA PRIVATE KEY-----\nProc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00FF\n\nMadeUp+Key\n"
+           "-----END RSA PRIVATE KEY-----")
+    urls = [f"https://me:{'Zq_' * 31}@example.com", f"https://{'Zq_' * 31}:x-basic@example.com", "redis://:madeup@example.com"]
+    docs = documents(spark, [f"a {key} b {key} c", *urls, "http://example.com:80/a@b", "-----BEGIN PRIVATE KEY----- is how it starts"])
+    rows = secrets.redact_secrets(docs, new_folder(spark, "ledger")).orderBy("doc_id").collect()
+    assert [r.text for r in rows] == ["a [secret] b [secret] c"] + ["[secret]xample.com"] * 3 + [
+        "http://example.com:80/a@b", "-----BEGIN PRIVATE KEY----- is how it starts"]
+
+
 def test_archives_survive_start_marks_inside_pages(spark):
     inner = "WARC/1.1\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"  # made up to look like a record
     html = ["<p>é</p>", inner, "x" + inner * 3, "", None, "WARC/1.1\r\n", "<p>é</p>"]
