@@ -74,6 +74,16 @@ def uniform(seed: int, *by: Column) -> Column:
     return (bits.cast("double") + F.lit(0.5)) / F.lit(float(1 << 53))
 
 
+def in_parts(batch: pa.RecordBatch, text: str = "text", most_characters: int = 2_000_000) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into parts whose texts stay below ``most_characters`` together, or hold a single longer one."""
+    lengths = pc.fill_null(pc.utf8_length(batch[text]), 0).to_numpy(zero_copy_only=False)
+    group = np.cumsum(lengths) // most_characters
+    cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(group)]
+    for a, b in zip(cuts, cuts[1:]):
+        if a < b:
+            yield batch.slice(a, b - a)
+
+
 def with_text_columns(docs: DataFrame, columns: str, start: Callable[[], Callable[[list[str]], dict]],
                       text: str = "text", most_characters: int = 2_000_000) -> DataFrame:
     """Add ``columns`` (names and types as in DDL), computed in Python from the text column.
@@ -90,14 +100,9 @@ def with_text_columns(docs: DataFrame, columns: str, start: Callable[[], Callabl
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         function, types = start(), to_arrow_schema(added).types
         for batch in batches:
-            lengths = pc.fill_null(pc.utf8_length(batch[text]), 0).to_numpy(zero_copy_only=False)
-            group = np.cumsum(lengths) // most_characters
-            cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(group)]
-            for a, b in zip(cuts, cuts[1:]):
-                if a < b:
-                    part = batch.slice(a, b - a)
-                    made = function([x or "" for x in part[text].to_pylist()])
-                    yield pa.RecordBatch.from_arrays(
-                        [*part.columns, *[pa.array(made[n], t) for n, t in zip(added.names, types)]], names=schema.names)
+            for part in in_parts(batch, text, most_characters):
+                made = function([x or "" for x in part[text].to_pylist()])
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns, *[pa.array(made[n], t) for n, t in zip(added.names, types)]], names=schema.names)
 
     return kept.mapInArrow(run, schema)
