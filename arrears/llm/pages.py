@@ -24,7 +24,7 @@ from arrears.llm.shingles import ODD, hash_spans, mixed, word_hashes
 from arrears.llm.tables import in_parts, written
 
 #: Characters of text that a shard has on average.
-SHARD_CHARACTERS = 2_000_000
+SHARD_CHARACTERS = 1_000_000
 #: Words and block marks that a repeat has at least.
 REPEAT = 8
 #: Share of a region's text that repeats if the region is boilerplate, and share of the pages that have a notice.
@@ -140,7 +140,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     shards = (parsed.groupBy("host").agg((F.floor(F.sum("size") / SHARD_CHARACTERS) + 1).alias("shards")))
     several = written(shards.filter("shards > 1"), "large-hosts")  # others have a single shard
     parsed = parsed.join(several, "host", "left").withColumn("shards", F.coalesce("shards", F.lit(1).cast("long")))
-    parsed = written(parsed.withColumn("shard", F.pmod(F.xxhash64("page_id", "keys"), "shards")), "sharded-pages")
+    parsed = parsed.withColumn("shard", F.pmod(F.xxhash64("page_id", "keys"), "shards"))
     told = written(parsed.filter(F.size("keys") > 0).select("host", "shard", "texts", "keys", "regions").groupBy("host", "shard")
                    .applyInArrow(lambda t: _evidence(t), "host string, region long, key long, size long, alike long")
                    .groupBy("host", "region", "key").agg(F.sum("size").alias("size"), F.sum("alike").alias("alike")), "evidence")
@@ -153,7 +153,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
         F.collect_set(F.when(many, mostly(REPEATED_IN_TEXT))).alias("text_regions"),
         F.collect_set(F.when(many & (F.col("alike") >= NOTICE * F.col("pages")), F.col("key"))).alias("notices"))
     each = F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("shards", F.lit(1).cast("long")) - 1))
-    design = design.join(several, "host", "left").withColumn("shard", each).drop("shards")
+    design = written(design.join(several, "host", "left").withColumn("shard", each).drop("shards"), "page-designs")
     rows = parsed.join(design, ["host", "shard"], "left").withColumn(
         "blocks", F.arrays_zip("texts", "keys", "kinds", "regions"))
     among = lambda value, name: F.coalesce(F.array_contains(name, value), F.lit(False))

@@ -19,10 +19,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.types import LongType
 
 from arrears.llm.shingles import ODD, hash_spans, mixed
 from arrears.llm.tables import in_parts, written
@@ -84,18 +85,30 @@ def _in_words(docs: DataFrame, count, schema: str) -> DataFrame:
 
 
 def _distinct_words(words: _Words) -> dict[str, np.ndarray | list]:
-    phrase, _ = words.phrases(1)
-    key, first, n = np.unique(phrase, return_index=True, return_counts=True)
+    """The number of each word, and under no word that of all words of a language."""
+    _, first, n = np.unique(words.phrases(1)[0], return_index=True, return_counts=True)
     text = [words.bytes[a:b].decode() for a, b in zip(words.starts[first].tolist(), words.ends[first].tolist())]
-    return {"lang": pa.array(words.names[words.name[first]], pa.string()), "phrase": pa.array(text, pa.string()),
-            "key": key.view(np.int64), "word": words.key[first].view(np.int64), "n": n}
+    return {"lang": pa.array([*words.names[words.name[first]], *words.names], pa.string()),
+            "phrase": pa.array([*text, *[None] * len(words.names)], pa.string()),
+            "n": np.concatenate([n, np.bincount(words.name, minlength=len(words.names))])}
+
+
+@F.pandas_udf(LongType())
+def _hash(text: pd.Series) -> pd.Series:
+    return pd.Series([_key(t).view(np.int64)[0] for t in text], dtype="int64")
+
+
+@F.pandas_udf(LongType())
+def _with_word(head: pd.Series, word: pd.Series) -> pd.Series:
+    """The key of a phrase from that of the phrase without its last word (a language's hash: none) and the hash of this word."""
+    return pd.Series(mixed(head.to_numpy().view(np.uint64) * ODD + word.to_numpy().view(np.uint64)).view(np.int64))
 
 
 def _longer(trie: DoubleArrayTrie, keys: np.ndarray, bitmap: np.ndarray, length: int):
     """Count phrases of ``length`` words whose parts of one word less are in the trie and in the bitmap."""
     def count(words: _Words) -> dict[str, np.ndarray]:
-        tail, _ = words.phrases(length - 1)
-        _, whole = words.phrases(length)
+        (tail, whole), after = words.phrases(length - 1), words.joined[length - 1:]
+        whole = whole[:-1] & after if len(whole) else whole
         at = np.flatnonzero(whole & bitmap[tail[1:] & np.uint64(BITMAP - 1)]) if len(whole) else np.zeros(0, int)
         codes = trie.codes(words.key.view(np.int64))
         states = trie.step(np.zeros(len(at), int), trie.codes(words.lang.view(np.int64))[at])
@@ -106,8 +119,7 @@ def _longer(trie: DoubleArrayTrie, keys: np.ndarray, bitmap: np.ndarray, length:
         at, states = at[states >= 0], states[states >= 0]
         last = words.key[at + length - 1]
         _, first, n = np.unique(mixed(states.astype(np.uint64) * ODD + last), return_index=True, return_counts=True)
-        runs = words.phrases(length)[0][at[first]]
-        return {"head": keys[trie.row[states[first]]], "word": last[first].view(np.int64), "key": runs.view(np.int64), "n": n}
+        return {"head": keys[trie.row[states[first]]], "word": last[first].view(np.int64), "n": n}
     return count
 
 
@@ -126,11 +138,12 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST
     their language (``lang``, ``phrase``, ``length``, ``a``), and the words of each language (``lang``, ``n``)."""
     spark = docs.sparkSession
     docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").filter("text is not null")
-    words = written(_in_words(docs, _distinct_words, "lang string, phrase string, key long, word long, n long")
-                    .groupBy("lang", "phrase").agg(F.sum("n").alias("a"), F.min("key").alias("key"), F.min("word").alias("word")),
-                    "words")
-    sizes = written(words.groupBy("lang").agg(F.sum("a").alias("n")), "words-by-language")
-    words = written(words.filter(F.col("a") >= least), "frequent-words")
+    words = written(_in_words(docs, _distinct_words, "lang string, phrase string, n long")
+                    .groupBy("lang", "phrase").agg(F.sum("n").alias("a")).filter((F.col("a") >= least) | F.col("phrase").isNull()),
+                    "frequent-words")
+    sizes = words.filter("phrase is null").select("lang", F.col("a").alias("n"))
+    words = written(words.filter("phrase is not null").withColumn("word", _hash("phrase")).withColumn("key", _with_word(_hash("lang"), "word")),
+                    "frequent-words")
     last = words.withColumn("words", F.array("word"))
     found = last.select("lang", "phrase", F.lit(1).alias("length"), "a")
     for length in range(2, longest + 1):
@@ -147,8 +160,8 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST
             paths = np.column_stack([np.array([lang[x] for x in rows["lang"].to_pylist()]),
                                      rows["words"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)])
             trie = spark.sparkContext.broadcast((DoubleArrayTrie(paths), rows["key"].to_numpy()))
-            counted.append(_in_words(docs, _from_broadcast(trie, bitmap, length), "head long, word long, key long, n long")
-                           .groupBy("head", "word", "key").agg(F.sum("n").alias("a")).filter(F.col("a") >= least))
+            counted.append(_in_words(docs, _from_broadcast(trie, bitmap, length), "head long, word long, n long")
+                           .groupBy("head", "word").agg(F.sum("n").alias("a")).filter(F.col("a") >= least))
         parts = [written(c, f"phrases-{length}") for c in counted]
         both = parts[0]
         for part in parts[1:]:
@@ -156,7 +169,7 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST
         heads = last.select("lang", F.col("phrase").alias("start"), "words", F.col("key").alias("head"))
         ends = words.select("lang", "word", F.col("phrase").alias("end"))
         last = written(both.join(heads, "head").join(ends, ["lang", "word"]).select(
-            "lang", F.concat_ws(" ", "start", "end").alias("phrase"), "a", "key",
+            "lang", F.concat_ws(" ", "start", "end").alias("phrase"), "a", _with_word("head", "word").alias("key"),
             F.concat("words", F.array("word")).alias("words")), f"frequent-{length}")
         found = found.union(last.select("lang", "phrase", F.lit(length).alias("length"), "a"))
     return written(found, "frequent-phrases"), sizes
