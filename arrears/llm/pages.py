@@ -12,12 +12,15 @@ Pages of a host are dealt to shards of bounded size; what the shards count is ad
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from arrears.llm.markup import CHROME, MAIN, OPEN, blocks
 from arrears.llm.shingles import ODD, hash_spans, mixed, word_hashes
@@ -92,6 +95,12 @@ def repeated(tokens: np.ndarray, page: np.ndarray, depth: int) -> np.ndarray:
     return np.cumsum(change[:-1]) > 0
 
 
+@F.pandas_udf(BinaryType())
+def _packed(text: pd.Series) -> pd.Series:
+    """Texts as they travel to their shards, in half the bytes."""
+    return text.map(lambda t: zlib.compress(t.encode("utf-8", "surrogatepass"), 1))
+
+
 def _evidence(shard: pa.Table) -> pa.Table:
     """What a shard of pages of a host tells: for each region ``size`` and ``alike`` (its tokens, and those that
     repeat), for each repeated block ``alike`` (pages that have it), and under no region and key the number of pages."""
@@ -99,7 +108,8 @@ def _evidence(shard: pa.Table) -> pa.Table:
     flat = lambda name: shard[name].combine_chunks().flatten()
     keys, regions = flat("keys").to_numpy(), flat("regions").to_numpy()
     owner = np.repeat(np.arange(len(counts)), counts)
-    words, lengths = word_hashes(flat("texts").to_pylist())
+    lines = b"\n".join(zlib.decompress(p) for p in shard["packed"].to_pylist())  # a block in each line
+    words, lengths = word_hashes(lines.decode("utf-8", "surrogatepass").split("\n"))
     # Pages with the same longest blocks are copies, and count as one.
     by_size = np.lexsort((keys, -lengths, owner))
     nth = np.arange(len(owner)) - np.concatenate([[0], np.cumsum(counts)])[owner]
@@ -141,7 +151,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     several = written(shards.filter("shards > 1"), "large-hosts")  # others have a single shard
     parsed = parsed.join(several, "host", "left").withColumn("shards", F.coalesce("shards", F.lit(1).cast("long")))
     parsed = parsed.withColumn("shard", F.pmod(F.xxhash64("page_id", "keys"), "shards"))
-    told = written(parsed.filter(F.size("keys") > 0).select("host", "shard", "texts", "keys", "regions").groupBy("host", "shard")
+    told = written(parsed.filter(F.size("keys") > 0).select("host", "shard", _packed(F.array_join("texts", "\n")).alias("packed"), "keys", "regions").groupBy("host", "shard")
                    .applyInArrow(lambda t: _evidence(t), "host string, region long, key long, size long, alike long")
                    .groupBy("host", "region", "key").agg(F.sum("size").alias("size"), F.sum("alike").alias("alike")), "evidence")
     number = told.filter("region is null and key is null").select("host", F.col("size").alias("pages"))
