@@ -13,8 +13,7 @@ back to edges is a skew-split shuffle join under adaptive execution. No pair
 of ids is ever materialised.
 
 Each round checks for convergence with one count and cuts lineage by
-writing its labels as parquet under the session's checkpoint folder (which
-must be set) and reading them back. A written table also carries its real size, whereas a
+writing its labels as parquet under the session's checkpoint folder and reading them back. A written table also carries its real size, whereas a
 checkpointed plan keeps the size estimate of the joins that built it, which
 grows with every round.
 """
@@ -22,11 +21,12 @@ grows with every round.
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from arrears.operators.storage import new_folder
+
 
 class _Rounds:
     """Where the rounds of one run write their tables (a fresh folder per run).
@@ -37,11 +37,7 @@ class _Rounds:
 
     def __init__(self, df: DataFrame):
         self.spark = df.sparkSession
-        root = self.spark.sparkContext.getCheckpointDir()
-        if not root:
-            raise RuntimeError("connected components write each round to the checkpoint folder; set "
-                               "spark.checkpoint.dir (or SparkContext.setCheckpointDir) first")
-        self.folder = os.path.join(root, f"components-{uuid.uuid4().hex[:12]}")
+        self.folder = new_folder(self.spark, "components")
         self.n = 0
 
     def cut(self, df: DataFrame) -> DataFrame:

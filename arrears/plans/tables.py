@@ -17,12 +17,12 @@ from __future__ import annotations
 
 import atexit
 import os
-import tempfile
 import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from arrears.operators.storage import checkpoint_root, file_system
 from arrears.plans import events as ev
 from arrears.plans import golden as gd
 from arrears.plans import masters as ms
@@ -44,18 +44,6 @@ PERSISTED = {
 }
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; a local session that has none gets a temporary one."""
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="arrears-"))
-        root = context.getCheckpointDir()
-    return root
-
-
 class RecoveryTables:
     """All layers of the recovery model over one folder of raw loads."""
 
@@ -75,7 +63,7 @@ class RecoveryTables:
     def delete(self) -> None:
         """Delete the written layers; DataFrames that read them can no longer run."""
         if "store" in self.__dict__ and self.spark.sparkContext._jsc is not None:  # the session still runs
-            files, path = _files(self.spark, self.store)
+            files, path = file_system(self.spark, self.store)
             files.delete(path, True)
 
     def _keep(self, name: str, df: DataFrame) -> DataFrame:
@@ -224,17 +212,11 @@ class RecoveryTables:
         return self._keep("golden_account_month", g)
 
 
-def _files(spark: SparkSession, path: str):
-    """The file system of a path, and the path in its terms."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
-
-
 def load_versions(spark: SparkSession, src_dir: str) -> tuple:
     """Bytes, number of files and time of the last change of each raw load in a folder."""
     versions = []
     for table in RAW_COLUMNS:
-        files, path = _files(spark, table_path(src_dir, table))
+        files, path = file_system(spark, table_path(src_dir, table))
         if files.exists(path):
             content = files.getContentSummary(path)
             versions.append((table, content.getLength(), content.getFileCount(),

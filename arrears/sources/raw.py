@@ -13,10 +13,12 @@ from __future__ import annotations
 import os
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from arrears.sources.records import csv_records
+
 # Business columns of each raw load, in delivery order.
 RAW_COLUMNS: dict[str, list[str]] = {
     "raw_borrowers": ["borrower_id", "name", "phone", "email", "city", "created_at", "updated_at", "state"],
@@ -90,20 +92,14 @@ def read_raw_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read a CSV delivery of one load: a file or folder of files with the load's business columns.
 
     Files have a header line, commas, and double quotes around values that need
-    them; a quote inside a value is doubled, and quoted values may hold line breaks. Such a file
-    is read by one task, so deliver a large load as many files.
+    them; a quote inside a value is doubled, and quoted values may hold line breaks. Many tasks read a large file.
 
     ``_row_id`` gives the load order: files by name, then lines. It is unique but has gaps.
     """
     schema = T.StructType([T.StructField(c, T.StringType(), True) for c in RAW_COLUMNS[table]])
-    lines = (spark.read.schema(schema).csv(path, header=True, quote='"', escape='"', multiLine=True)
-             .select("*", F.col("_metadata.file_path").alias("_file"), F.monotonically_increasing_id().alias("_at")))
-    # Names only: the contents of the files are not read here.
-    files = (spark.read.format("binaryFile").load(path).select(F.col("_metadata.file_path").alias("_file"))
-             .select("_file", F.row_number().over(Window.orderBy("_file")).cast("long").alias("_nth")))
-    line = F.col("_at").bitwiseAND(F.lit((1 << 33) - 1))  # its place in the task that read it
-    return (lines.join(files, "_file")
-            .select((F.shiftleft("_nth", 33) + line).alias("_row_id"), *RAW_COLUMNS[table],
+    values = F.from_csv("record", schema.simpleString()[len("struct<"):-1].replace(":", " "), {"quote": '"', "escape": '"'})
+    return (csv_records(spark, path).select("place", values.alias("_values"))
+            .select(F.col("place").alias("_row_id"), *[F.col("_values")[c].alias(c) for c in RAW_COLUMNS[table]],
                     F.localtimestamp().alias("_ingested_at")))
 
 
