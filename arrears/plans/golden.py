@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arrears.functions.measures import any_flag, code_is, count_when
@@ -132,6 +132,11 @@ def complaint_rollup(c: DataFrame) -> DataFrame:
 NULLABLE_MEASURES = {"max_priority"}
 
 
+def complete_month() -> Column:
+    """1 if the last day of ``month_start`` is not after ``observed_through``."""
+    return F.when(F.last_day("month_start") <= F.col("observed_through"), F.lit(1)).otherwise(F.lit(0)).cast("int")
+
+
 def golden_account_month(dim: DataFrame, months: DataFrame, horizon: DataFrame,
                          rollups: list[DataFrame]) -> DataFrame:
     """Account rows x observed months with every rollup left-joined and zero-filled.
@@ -148,7 +153,6 @@ def golden_account_month(dim: DataFrame, months: DataFrame, horizon: DataFrame,
         cols = [c for c in r.columns if c not in KEYS]
         measures += cols
         out = out.join(r, KEYS, "left")
-    complete = F.when(F.last_day("month_start") <= F.col("observed_through"), F.lit(1)).otherwise(F.lit(0))
     targeted = (F.when(F.coalesce(F.col("target_rows"), F.lit(0)) > 0, F.lit(1)).otherwise(F.lit(0))
                 if "target_rows" in measures else F.lit(0))
     types = {f.name: f.dataType for r in rollups for f in r.schema.fields}
@@ -161,5 +165,5 @@ def golden_account_month(dim: DataFrame, months: DataFrame, horizon: DataFrame,
     return out.select(
         "month_start", "account_id", "borrower_id", "loan_type", "principal_amount", "outstanding_amount", "dpd",
         "dpd_bucket", "risk_segment", "account_status", "account_timezone", "city", "state",
-        "borrower_conflict_flag", complete.cast("int").alias("is_complete_month"), "observed_through",
+        "borrower_conflict_flag", complete_month().alias("is_complete_month"), "observed_through",
         targeted.cast("int").alias("targeted_flag"), *filled, F.col("_row_id").alias("account_row_id"))

@@ -21,6 +21,7 @@ import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from arrears.operators.storage import checkpoint_root, file_system
 from arrears.plans import events as ev
@@ -41,15 +42,22 @@ PERSISTED = {
     "clean_promises_to_pay": None,
     "clean_complaints": None,
     "golden_account_month": "month_start",
+    "account_month_all_channels": "month_start",
 }
+# Loads that describe things rather than events; they are always read whole.
+MASTERS = {"raw_accounts", "raw_borrowers", "raw_agents", "raw_campaigns", "raw_vendor_telephony"}
 
 
 class RecoveryTables:
-    """All layers of the recovery model over one folder of raw loads."""
+    """All layers of the recovery model over one folder of raw loads.
 
-    def __init__(self, spark: SparkSession, src_dir: str):
+    ``loaded_before`` (a timestamp) leaves out events and work-list rows that were loaded later.
+    """
+
+    def __init__(self, spark: SparkSession, src_dir: str, loaded_before: str | None = None):
         self.spark = spark
         self.src_dir = src_dir
+        self.loaded_before = loaded_before
         self._staged: dict[str, DataFrame] = {}
 
     # ------------------------------------------------------------ plumbing
@@ -76,7 +84,10 @@ class RecoveryTables:
         return self.spark.read.parquet(path).select(*df.columns)
 
     def raw(self, table: str) -> DataFrame:
-        return read_raw(self.spark, self.src_dir, table)
+        rows = read_raw(self.spark, self.src_dir, table)
+        if self.loaded_before is None or table in MASTERS:
+            return rows
+        return rows.filter(F.col("_ingested_at") < F.lit(self.loaded_before).cast("timestamp_ntz"))
 
     def staged(self, table: str) -> DataFrame:
         if table not in self._staged:
@@ -203,13 +214,35 @@ class RecoveryTables:
     def complaint_rollup(self) -> DataFrame:
         return gd.complaint_rollup(self.clean_complaints)
 
+    @cached_property
+    def rollups(self) -> list[DataFrame]:
+        return [self.targeting_rollup, self.call_rollup, self.whatsapp_rollup, self.ptp_rollup, self.payment_rollup,
+                self.complaint_rollup]
+
     @cached_property
     def golden_account_month(self) -> DataFrame:
-        g = gd.golden_account_month(
-            self.dim_account, self.observed_months, self.data_horizon,
-            [self.targeting_rollup, self.call_rollup, self.whatsapp_rollup, self.ptp_rollup, self.payment_rollup,
-             self.complaint_rollup])
-        return self._keep("golden_account_month", g)
+        return self._keep("golden_account_month", gd.golden_account_month(
+            self.dim_account, self.observed_months, self.data_horizon, self.rollups))
+
+    # ------------------------------------------------------------ with text messages and field visits
+    @cached_property
+    def clean_sms_events(self) -> DataFrame:
+        return ev.clean_sms_events(self.staged("raw_sms_events"), self.clean_accounts)
+
+    @cached_property
+    def clean_field_visits(self) -> DataFrame:
+        return ev.clean_field_visits(self.staged("raw_field_visits"), self.clean_accounts)
+
+    @cached_property
+    def all_channels(self) -> tuple[DataFrame, DataFrame, list[DataFrame]]:
+        """Observed months, data horizon and rollups over every channel."""
+        events = [*self.dated_events(), (self.clean_sms_events, "event_date_ist"), (self.clean_field_visits, "event_date_ist")]
+        return (gd.observed_months([df for df, _ in events]), gd.data_horizon(events),
+                [*self.rollups, gd.sms_rollup(self.clean_sms_events), gd.field_rollup(self.clean_field_visits)])
+
+    @cached_property
+    def account_month_all_channels(self) -> DataFrame:
+        return self._keep("account_month_all_channels", gd.golden_account_month(self.dim_account, *self.all_channels))
 
 
 def load_versions(spark: SparkSession, src_dir: str) -> tuple:

@@ -1,9 +1,10 @@
-"""Write every published table of one folder of raw loads to a target folder.
+"""Publish every table of one folder of raw loads.
 
 Tables: the typed staging tables, the masters, the quarantine lists, the clean
-event tables, the account-month table and the counterfactual panel
-(partitioned by month), and the targeted account-month table. Contract checks
-run first when ``--enforce`` is given and stop the run on FAIL.
+event tables, the account-month tables and the counterfactual panel
+(parted by month), and the targeted account-month table. All change at once:
+readers (``PublishedTables(spark, target).read(name)``) see the last complete run. ``--enforce`` publishes
+nothing if ids repeat, clean payments are negative or missing, or rows name unknown accounts.
 
     python -m arrears.publish --source DIR --target DIR [--enforce]
 """
@@ -11,15 +12,15 @@ run first when ``--enforce`` is given and stop the run on FAIL.
 from __future__ import annotations
 
 import argparse
-import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from arrears import reports
-from arrears.plans import checks
+from arrears.operators.versions import Checks, PublishedTables
 from arrears.sources.raw import CORE_LOADS
 
-# Published tables and their partition column (None: not partitioned).
+# Published tables and the column that parts them (None: a single part).
 PUBLISHED = {
     "clean_accounts": None, "clean_borrowers": None, "clean_agents": None, "clean_campaigns": None,
     "dim_account": None, "clean_agent_sessions": None, "clean_daily_targeting": None,
@@ -31,34 +32,32 @@ PUBLISHED = {
 }
 
 
-def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> None:
-    """Overwrite ``path`` with ``df`` as parquet, partitioned when asked."""
-    w = df.write.mode("overwrite")
-    if partition_by:
-        w = w.partitionBy(partition_by)
-    w.parquet(path)
+# What must hold for a table, checked while it is written.
+CHECKS = {
+    "clean_accounts": Checks(unique=["account_id"]),
+    "clean_payments": Checks(unique=["payment_id"], not_negative=["amount"], filled=True),
+    "clean_calls": Checks(unique=["call_id"]),
+    "clean_whatsapp_events": Checks(unique=["whatsapp_event_id"]),
+}
 
 
 def publish(spark: SparkSession, source: str, target: str, enforce: bool = False) -> list[str]:
-    """Write all published tables of ``source`` under ``target``; return the table names written."""
+    """Publish all tables of ``source`` in ``target``; return their names."""
     if enforce:
-        checks.enforce(reports.key_uniqueness_checks(spark, source))
-        checks.enforce(reports.account_fk_checks(spark, source))
-    written = []
-    for raw in CORE_LOADS:
-        name = "stage_" + raw.removeprefix("raw_")
-        write_table(getattr(reports, name)(spark, source), os.path.join(target, name))
-        written.append(name)
-    for name, part in PUBLISHED.items():
-        write_table(getattr(reports, name)(spark, source), os.path.join(target, name), part)
-        written.append(name)
-    return written
+        reports.account_fk_checks(spark, source, enforce=True)
+    change = PublishedTables(spark, target).change()
+    staged = {"stage_" + raw.removeprefix("raw_"): None for raw in CORE_LOADS}
+    for name, part in (staged | PUBLISHED).items():
+        change.write(name, getattr(reports, name)(spark, source), None if part is None else F.col(part).cast("string"),
+                     checks=CHECKS.get(name) if enforce else None)
+    change.publish()
+    return [*staged, *PUBLISHED]
 
 
 def main(argv: list[str] | None = None) -> None:
     ap = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     ap.add_argument("--source", required=True, help="folder holding the raw_*.parquet loads")
-    ap.add_argument("--target", required=True, help="folder to write the tables to")
+    ap.add_argument("--target", required=True, help="folder of published tables")
     ap.add_argument("--enforce", action="store_true", help="stop on a failed contract check")
     args = ap.parse_args(argv)
     spark = SparkSession.builder.appName("arrears-publish").getOrCreate()

@@ -11,10 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from arrears.operators.storage import new_folder
+from arrears.operators.versions import PublishedTables
 from arrears.plans import activity, attribution, checks, claim, drivers, events, identity, marts, masters, models
-from arrears.plans import panel, quality, scenarios, targeted
+from arrears.plans import panel, quality, refresh, scenarios, targeted
 from arrears.plans.staging import stage_table
-from arrears.plans.tables import tables_for
+from arrears.plans.tables import RecoveryTables, tables_for
 from arrears.sources.raw import RAW_COLUMNS, import_csv_delivery, read_raw
 from arrears.sources.raw import source_row_counts as _source_row_counts
 
@@ -428,6 +430,30 @@ def borrower_contact_clusters(spark: SparkSession, src_dir: str) -> DataFrame:
     return identity.borrower_contact_clusters(_t(spark, src_dir).staged("raw_borrowers"))
 
 
+# ------------------------------------------------------------------ account months over all channels
+ALL_CHANNEL_COLUMNS = [
+    "month_start", "account_id", "borrower_id", "outstanding_amount", "dpd_bucket", "risk_segment", "state", "is_complete_month",
+    "observed_through", "targeted_flag", "target_rows", "max_priority", "calls_total", "answered_outbound_calls", "call_minutes",
+    "whatsapp_events", "whatsapp_replied", "sms_events", "sms_messages", "sms_sent", "sms_delivered", "sms_clicked", "sms_failed",
+    "field_visits", "field_contacted", "field_ptp", "field_paid", "field_wrong_address", "ptp_count", "promised_amount",
+    "successful_payment_count", "successful_recovery", "payer_flag", "complaint_count"]
+
+
+def account_month_all_channels(spark: SparkSession, src_dir: str) -> DataFrame:
+    """The main columns of the account-month table with text messages and field visits; the written table holds all."""
+    return _t(spark, src_dir).account_month_all_channels.select(*ALL_CHANNEL_COLUMNS)
+
+
+def account_month_refresh(spark: SparkSession, src_dir: str, loaded_until: str = "2026-08-01 00:00:00",
+                          target: str | None = None) -> DataFrame:
+    """Publish the account months as of ``loaded_until`` in ``target``, bring them up to date with all later rows, and report what that changed per month."""
+    published = PublishedTables(spark, target or new_folder(spark, "account-months"))
+    refresh.refresh_account_months(published, RecoveryTables(spark, src_dir, loaded_until))
+    old = published.latest()
+    refresh.refresh_account_months(published, _t(spark, src_dir))
+    return refresh.changes_between(published, old, published.latest())
+
+
 def data_quality_report(spark: SparkSession, src_dir: str) -> DataFrame:
     """Every data-quality figure over every event load, in one ordered table for sign-off."""
     t = _t(spark, src_dir)
