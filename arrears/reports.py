@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from arrears.operators.storage import new_folder
 from arrears.operators.versions import PublishedTables
 from arrears.plans import activity, attribution, checks, claim, drivers, events, identity, marts, masters, models
-from arrears.plans import panel, quality, refresh, scenarios, targeted
+from arrears.plans import outlook, panel, quality, refresh, scenarios, targeted
 from arrears.plans.staging import stage_table
 from arrears.plans.tables import RecoveryTables, tables_for
 from arrears.sources.raw import RAW_COLUMNS, import_csv_delivery, read_raw
@@ -490,13 +490,19 @@ def promise_fulfilment(spark: SparkSession, src_dir: str) -> DataFrame:
     return attribution.promise_fulfilment(t.clean_promises_to_pay, t.clean_payments)
 
 
+def _contacts(spark: SparkSession, src_dir: str) -> DataFrame:
+    t = _t(spark, src_dir)
+    return marts.interaction_account_days(t.clean_calls, t.clean_whatsapp_events, t.clean_sms_events, t.clean_field_visits)
+
+
 def last_touch_recovery(spark: SparkSession, src_dir: str) -> DataFrame:
     """Monthly recovery credited once, to the channel of the last contact; needs the SMS and field-visit loads."""
-    t = _t(spark, src_dir)
-    contacts = marts.interaction_account_days(
-        t.clean_calls, t.clean_whatsapp_events, events.clean_sms_events(t.staged("raw_sms_events"), t.clean_accounts),
-        events.clean_field_visits(t.staged("raw_field_visits"), t.clean_accounts))
-    return attribution.last_touch_recovery(contacts, t.clean_payments)
+    return attribution.last_touch_recovery(_contacts(spark, src_dir), _t(spark, src_dir).clean_payments)
+
+
+def channel_path_attribution(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Recovery credited to channels by what would be lost without each; needs the SMS and field-visit loads."""
+    return attribution.channel_path_attribution(_contacts(spark, src_dir), _t(spark, src_dir).clean_payments)
 
 
 def recovery_by_status_at_payment(spark: SparkSession, src_dir: str) -> DataFrame:
@@ -505,6 +511,26 @@ def recovery_by_status_at_payment(spark: SparkSession, src_dir: str) -> DataFram
     return attribution.recovery_by_status_at_payment(t.clean_payments, t.staged("raw_account_status_history"))
 
 
+# ------------------------------------------------------------------ how sure, and what next
+def recovery_change_intervals(spark: SparkSession, src_dir: str, base_month=claim.BASE_MONTH, compare_month=claim.COMPARE_MONTH,
+                              claimed_change: float = outlook.CLAIMED) -> DataFrame:
+    """Whether the change between two months, and the claimed one, lie beyond chance variation between accounts."""
+    t = _t(spark, src_dir)
+    return outlook.recovery_change_intervals(monthly_recovery_kpis(spark, src_dir), t.clean_daily_targeting, t.golden_account_month,
+                                             base_month, compare_month, claimed_change)
+
+
+def month_end_forecast(spark: SparkSession, src_dir: str, partial_month="2026-08-01", days_seen: int = 8) -> DataFrame:
+    """The running month's full recovery, estimated from how other months filled up."""
+    return outlook.month_end_forecast(_t(spark, src_dir).clean_payments, partial_month, days_seen)
+
+
+def executive_dashboard(spark: SparkSession, src_dir: str, base_month=claim.BASE_MONTH, compare_month=claim.COMPARE_MONTH) -> DataFrame:
+    """Every figure of the one-page leadership dashboard."""
+    return outlook.executive_dashboard(monthly_recovery_kpis(spark, src_dir), same_account_cohort(spark, src_dir, base_month, compare_month),
+                                       investment_scenarios(spark, src_dir), base_month, compare_month)
+
+
 # ------------------------------------------------------------------ models
 def payer_propensity_model(spark: SparkSession, src_dir: str) -> DataFrame:
     """Chance that each targeted account pays next month, from the account-month panel."""
