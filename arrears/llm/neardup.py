@@ -11,12 +11,15 @@ Jaccard similarity of 0.85 or more (or another threshold that the caller gives),
    texts quote is in none of their rarest values and makes no candidates.
 3. Texts in long lists are listed anew by the rarest values of their full sets,
    which leaves out all that differ in more than a link allows. Lists that are
-   long even so hold copies; they are worked off in rounds. In each, some members of a list lead and
+   long even so hold versions of one text. Each version is compared with the most typical one, and
+   those that are linked with it form a group. Any other link has a text outside of the group, and then both must
+   share many of their differences from the typical text. So these are listed by their rarest differences, which few versions have.
+4. Lists are worked off in rounds. In each, some members of a long list lead and
    are compared with all others; texts that are already in one component need no
    comparison any more, so thousands of near copies cost a few rounds of stars
    and not all their pairs. Rounds end when no list holds an uncompared pair
    from different components.
-4. Candidates whose sizes and union sketches allow a link are compared on their
+5. Candidates whose sizes and union sketches allow a link are compared on their
    full sets.
 """
 
@@ -77,8 +80,62 @@ def _indexed(sets: DataFrame, length: Column) -> DataFrame:
             .select("id", "n", F.slice("rarest", F.lit(1), F.col("length"))["value"].alias("keys")))
 
 
-def _index(classes: DataFrame, docs: DataFrame, linked: int) -> tuple[DataFrame, DataFrame]:
-    """``id``, ``n`` and ``keys`` of all classes that could have a link, and their texts (``id``, ``text``)."""
+def _long_lists(index: DataFrame) -> DataFrame:
+    """``id`` and ``key`` of the members of lists with more than ``LEADERS`` of them."""
+    lists = index.select("id", F.explode("keys").alias("key"))
+    return lists.join(lists.groupBy("key").agg(F.count("*").alias("n")).filter(F.col("n") > LEADERS).select("key"), "key")
+
+
+def _apart(index: DataFrame, sets: DataFrame, linked: int) -> tuple[DataFrame, DataFrame | None]:
+    """Replace long lists by those of the differences from a typical member: the index, and links with these members.
+
+    Let d(x) be the number of values in which x differs from the typical text, and o the number of differences that x
+    and y share. Then x and y differ in d(x) + d(y) - 2 o values, and a link allows a share ``most`` of the sum of both sizes. If x has no link with
+    the typical text, d(x) is above this share; from both follows the least o of every link, and a set must be
+    listed by so many of its rarest differences that one of any o is among them.
+    """
+    crowds = written(_long_lists(index), "crowds")
+    if crowds.isEmpty():
+        return index, None
+    sets = sets.join(crowds.select("id").distinct(), "id", "left_semi")
+    each = sets.select("id", F.explode("values").alias("value"))
+    typical = (each.join(each.groupBy("value").agg(F.log(F.count("*")).alias("known")), "value")
+               .groupBy("id").agg(F.avg("known").alias("typical")))
+    centres = crowds.join(typical, "id").groupBy("key").agg(F.max_by("id", F.struct("typical", "id")).alias("centre"))
+    pairs = written(crowds.join(centres, "key").filter("id != centre").select("id", "centre").distinct(), "typical-texts")
+    other = sets.select(F.col("id").alias("centre"), F.col("n").alias("centre_n"), F.col("values").alias("centre_values"))
+    apart = F.concat(F.array_except("values", "centre_values"), F.array_except("centre_values", "values"))
+    differ = pairs.join(sets, "id").join(other, "centre").withColumn("apart", apart).withColumn("d", F.size("apart"))
+    near = 100 * (F.col("n") + F.col("centre_n") - F.col("d")) >= linked * (F.col("n") + F.col("centre_n") + F.col("d"))
+    differ = written(differ.select("id", "centre", "n", "centre_n", "apart", "d", near.alias("near")), "differences")
+
+    most = (100 - linked) / (100 + linked)
+    d, n, centre_n = F.col("d"), F.col("n"), F.col("centre_n")
+    over = d - most * (n + centre_n)  # above 0 for texts without a link
+    with_far = (d + most * (centre_n - n)) / 2
+    with_near = F.greatest((over + 1 - most) / 2, over / (1 + most))
+    length = lambda shared: F.greatest(F.lit(0), d - F.greatest(F.lit(1), F.ceil(shared - 1e-6)) + 1).cast("int")
+    parts = differ.select("id", "centre", F.explode("apart").alias("value"))
+    rarest = (parts.join(parts.groupBy("centre", "value").agg(F.count("*").alias("lists")), ["centre", "value"])
+              .groupBy("id", "centre").agg(F.array_sort(F.collect_list(F.struct("lists", "value"))).alias("rarest")))  # no more than both sets have
+    rarest = written(differ.drop("apart").join(rarest, ["id", "centre"]), "rare-differences")
+    listed = lambda rows, shared, kind: (
+        rows.select("id", "centre", F.explode(F.slice("rarest", F.lit(1), length(shared))).alias("of")).filter("of.lists > 1")
+        .select("id", F.xxhash64("centre", "of.value", F.lit(kind)).alias("key")))
+    # Two texts without a link to the typical one, or one of them and one with a link.
+    far, close = rarest.filter("not near"), written(listed(rarest.filter("near"), with_far, "near"), "near-lists")
+    more = (listed(far, with_far, "far").union(listed(far, with_near, "near").join(close.select("key").distinct(), "key", "left_semi").select("id", "key"))  # far texts alone are in the lists above
+            .union(close).groupBy("id").agg(F.collect_set("key").alias("more")))
+    left = crowds.groupBy("id").agg(F.collect_set("key").alias("long"))
+    none = F.array().cast("array<bigint>")
+    keys = F.array_union(F.array_except("keys", F.coalesce("long", none)), F.coalesce("more", none))
+    return (written(index.join(left, "id", "left").join(more, "id", "left").select("id", "n", keys.alias("keys"))
+                    .filter(F.size("keys") > 0), "index"),
+            differ.filter("near").select(F.col("id").alias("a"), F.col("centre").alias("b")))
+
+
+def _index(classes: DataFrame, docs: DataFrame, linked: int) -> tuple[DataFrame, DataFrame, DataFrame | None]:
+    """``id``, ``n`` and ``keys`` of all classes that could have a link, their texts (``id``, ``text``), and the links found on the way."""
     whole = F.col("n") - F.ceil(F.col("n") * linked / 100) + 1
     in_sketch = F.col("n") <= linked * SKETCH // 100  # then a linked set is in its sketch as a whole, too
     least = _least_shared(linked, MISSED_BY_INDEX)  # smaller sets are compared as a whole
@@ -86,18 +143,18 @@ def _index(classes: DataFrame, docs: DataFrame, linked: int) -> tuple[DataFrame,
                              F.when(in_sketch, whole).otherwise(F.size("values") - least + 1)), "index")
     texts = written(docs.join(first.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
                     .select(F.col("doc_id").alias("id"), "text"), "indexed-texts")
-    lists = first.select("id", F.explode("keys").alias("key"))
-    long = lists.groupBy("key").agg(F.count("*").alias("n")).filter(F.col("n") > LEADERS).select("key")
-    crowded = written(lists.join(long, "key").groupBy("id").agg(F.collect_set("key").alias("long")), "long-lists")
+    crowded = written(_long_lists(first).groupBy("id").agg(F.collect_set("key").alias("long")), "long-lists")
     if crowded.isEmpty():
-        return first, texts
+        return first, texts, None
     sets = written(with_text_columns(texts.join(crowded, "id", "left_semi"), "values array<long>", _full_sets)
                    .select("id", F.size("values").alias("n"), "values"), "full-sets")
     second = _indexed(sets, whole).select("id", F.col("keys").alias("more"))
     none = F.array().cast("array<bigint>")
     keys = F.array_union(F.array_except("keys", F.coalesce("long", none)), F.coalesce("more", none))
-    return written(first.join(crowded, "id", "left").join(second, "id", "left").select("id", "n", keys.alias("keys"))
-                   .filter(F.size("keys") > 0), "index"), texts
+    second = written(first.join(crowded, "id", "left").join(second, "id", "left").select("id", "n", keys.alias("keys"))
+                     .filter(F.size("keys") > 0), "index")
+    third, links = _apart(second, sets, linked)
+    return third, texts, links
 
 
 def _leaders(open_: DataFrame, most: int, turn: int) -> DataFrame:
@@ -164,26 +221,27 @@ def near_duplicates(docs: DataFrame, linked: int = LINKED) -> DataFrame:
                       .agg(F.min(F.struct("doc_id", "n_shingles", "sketch")).alias("one"))
                       .select("set_key", F.col("one.doc_id").alias("id"), F.col("one.n_shingles").alias("n"), "one.sketch"),
                       "classes")
-    indexed, texts = _index(classes, docs, linked)
+    indexed, texts, links = _index(classes, docs, linked)
     sketches = written(classes.join(indexed, "id", "left_semi").select("id", "sketch"), "indexed-sketches")
     side = lambda c: texts.select(F.col("id").alias(c), F.col("text").alias(f"{c}_text"))
 
-    open_, links, turn = indexed.withColumn("component", F.col("id")), None, 0
+    found = classes.select("set_key", F.col("id").alias("component"))
+    open_, turn = indexed.withColumn("component", F.col("id")), 0
+    if links is not None:
+        merged = written(_merged(links), "merged")
+        found, open_ = _renamed(found, merged), _renamed(open_, merged)
     while True:
         led = written(_leaders(open_, LEADERS << turn, turn), f"round-{turn}")
         if led.filter("lead").isEmpty():
             break
         pairs = written(_similar(_candidates(led, linked), sketches, linked), f"pairs-{turn}")
-        new = written(pairs.join(side("a"), "a").join(side("b"), "b")
-                      .filter(are_linked("a_text", "b_text")).select("a", "b"), f"links-{turn}")
-        links = new if links is None else links.union(new)
-        components = _components(links)
-        open_ = (led.filter("not lead").drop("lead", "component").join(components, "id", "left")
-                 .withColumn("component", F.coalesce("component", "id")))
+        links = pairs.join(side("a"), "a").join(side("b"), "b").filter(are_linked("a_text", "b_text")).select("a", "b")
+        group = lambda c: led.select(F.col("id").alias(c), F.col("component").alias(f"{c}_group"))
+        links = links.join(group("a"), "a").join(group("b"), "b").select(F.col("a_group").alias("a"), F.col("b_group").alias("b"))
+        merged = written(_merged(written(links.distinct(), f"links-{turn}")), f"merged-{turn}")
+        found, open_ = _renamed(found, merged), _renamed(led.filter("not lead").drop("lead"), merged)
         turn += 1
-    found = classes.select("set_key", "id")
-    found = found.withColumn("component", F.col("id")) if links is None else found.join(components, "id", "left")
-    found = written(found.select("set_key", F.coalesce("component", "id").alias("component_id")), "components")
+    found = written(found.select("set_key", F.col("component").alias("component_id")), "components")
     return (rows.drop("sketch").join(found, "set_key", "left")
             .withColumn("component_id", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")))
             .select("doc_id", "n_shingles", "component_id",
@@ -198,10 +256,15 @@ def _full_sets():
     return lambda texts: {"values": shingle_sets(texts)}
 
 
-def _components(links: DataFrame) -> DataFrame:
-    """``id`` and ``component``, the least id that is reachable, of all linked ids."""
+def _merged(links: DataFrame) -> DataFrame:
+    """``component``, an id in ``links``, and ``into``, the least id that is reachable from it."""
     edges = links.select(F.col("a").alias("node"), F.col("a").alias("key")).union(links.select("b", "a"))
-    return connected_components(edges.select("node"), edges).select(F.col("node").alias("id"), "component")
+    return connected_components(edges.select("node"), edges).select(F.col("node").alias("component"), F.col("component").alias("into"))
+
+
+def _renamed(rows: DataFrame, merged: DataFrame) -> DataFrame:
+    return (rows.join(merged, "component", "left").withColumn("component", F.coalesce("into", "component")).drop("into")
+            .select(*rows.columns))
 
 
 def drop_near_duplicates(docs: DataFrame, linked: int = LINKED) -> DataFrame:

@@ -235,3 +235,30 @@ def test_neighbours_recall(spark):
         hit += len(set(best) & set(got))
         assert len(got) == 20 and all(abs(product[i] - s) < 1e-9 for i, s in got.items())
     assert hit >= 0.9 * 20 * len(answers) and len(answers) == 76 and {7, 9} <= set(answers[8])
+
+
+@pytest.mark.parametrize("linked", [80, 85])
+def test_crowded_versions_equal_all_pairs(spark, monkeypatch, linked):
+    monkeypatch.setattr(neardup, "LEADERS", 4)
+    rng = random.Random(linked)
+    texts = []
+    for n, copies, pool in ((150, 150, 3000), (60, 70, 6), (30, 40, 3000)):  # a small pool makes versions share their changes
+        base = [f"b{n}x{i}" for i in range(n)]
+        edits = [(rng.randrange(n), f"e{rng.randrange(pool)}") for _ in range(pool)]
+        for _ in range(copies):
+            copy = list(base)
+            for at, word in rng.sample(edits, rng.randrange(min(6, pool))):
+                copy[at] = word
+            if rng.random() < 0.2:
+                del copy[:rng.randrange(12)]
+            texts.append(" ".join(copy))
+    rng.shuffle(texts)
+    sets = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
+    label = list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j in range(i):
+            if label[i] != label[j] and 100 * len(a & sets[j]) >= linked * len(a | sets[j]):
+                old, new = max(label[i], label[j]), min(label[i], label[j])
+                label = [new if x == old else x for x in label]
+    rows = neardup.near_duplicates(documents(spark, texts), linked).orderBy("doc_id").collect()
+    assert [r.component_id for r in rows] == label and 10 < len(set(label)) < len(texts) - 50
