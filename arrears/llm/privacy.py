@@ -16,6 +16,7 @@ reconciled: of those that overlap, the set with the highest total weight stays.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -32,9 +33,36 @@ TRAINED_ON = 400
 #: Windows and gradient steps of the training.
 TRAINED_WINDOWS, STEPS = 1500, 160
 
+_NAME_BACKWARDS = re.compile(r"[A-Za-z0-9._%+-]+").match
+_DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+").match
+
+
+def _emails(text: str) -> Iterator[_Span]:
+    """Leftmost addresses that do not overlap. Each @ is read to both sides, so that long runs of letters are read once."""
+    free, at = 0, text.find("@")
+    while at >= 0:
+        name, domain = _NAME_BACKWARDS(text[free:at][::-1]), _DOMAIN(text, at)
+        free = at + 1
+        if name and domain:
+            yield _Span(text, at - name.end(), domain.end())
+            free = domain.end()
+        at = text.find("@", free)
+
+
+class _Span:
+    """Start, end and text of a match."""
+
+    def __init__(self, text: str, start: int, end: int):
+        self.start, self.end, self._text = lambda: start, lambda: end, text[start:end]
+
+    def __getitem__(self, group: int) -> str:
+        return self._text
+
+
 _PATTERNS = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+").finditer,
-    "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)").finditer,
+    "email": _emails,
+    # A match never starts inside a number.
+    "ip": re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)").finditer,
     "card": re.compile(r"[0-9]([\x20-]?[0-9])+").finditer,
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]").finditer}
 _FULL = {"email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+").fullmatch,
@@ -220,23 +248,27 @@ def find_personal_data(texts: list[str], model: CharacterModel | None) -> list[t
     return out
 
 
+def _examples(text: str) -> list[str]:
+    """Windows of a text to learn from: around each span, with changed surroundings, and others that hold a digit or @."""
+    draw, texts = np.random.default_rng(len(text)), []
+    for start, _, end in by_pattern(text):
+        left = max(0, start - int(draw.integers(0, 20)))
+        near = str(draw.integers(1, 2000))  # a number that has nothing to do with the span
+        texts += [text[left:left + WINDOW], f"{text[left:start]}{text[start:end]}{text[end:end + 20]}"[:WINDOW],
+                  f"{text[max(0, start - 9):start]}{near} , {text[start:end]} ; {near} {text[end:end + 9]}"[:WINDOW]]
+    return texts + [text[at:at + WINDOW] for at in windows(text)]
+
+
 def train_character_model(docs: DataFrame, most: int = TRAINED_ON) -> CharacterModel | None:
-    """Train on windows of at most ``most`` documents, with the spans that patterns find in them. None if they hold no span."""
-    rows = (docs.select("doc_id", "text").filter(F.col("text").rlike("[0-9@]"))
-            .orderBy(F.xxhash64(F.lit(7), "doc_id"), "doc_id").limit(most).collect())
-    draw, texts = np.random.default_rng(3), []
-    for text in (r.text for r in rows):
-        for start, _, end in by_pattern(text)[:20]:
-            left = max(0, start - int(draw.integers(0, 20)))
-            near = str(draw.integers(1, 2000))  # a number that has nothing to do with the span
-            texts += [text[left:left + WINDOW], f"{text[left:start]}{text[start:end]}{text[end:end + 20]}"[:WINDOW],
-                      f"{text[max(0, start - 9):start]}{near} , {text[start:end]} ; {near} {text[end:end + 9]}"[:WINDOW]]
-        texts += [text[at:at + WINDOW] for at in windows(text)[:4]]
+    """Train on ``TRAINED_WINDOWS`` windows of at most ``most`` documents, with the spans that patterns find in them. None if they hold no span."""
+    ids = (docs.filter(F.col("text").rlike("[0-9@]") & F.col("doc_id").isNotNull()).select("doc_id")
+           .orderBy(F.xxhash64(F.lit(7), "doc_id"), "doc_id").limit(most))
+    chosen = docs.select("doc_id", "text").join(F.broadcast(ids.distinct()), "doc_id")
+    start = lambda: lambda texts: {"examples": [_examples(t) for t in texts]}
+    texts = [r.example for r in with_text_columns(chosen, "examples array<string>", start).select(F.explode("examples").alias("example"))
+             .orderBy(F.xxhash64(F.lit(3), "example"), "example").limit(TRAINED_WINDOWS).collect()]
     spans = [by_pattern(t) for t in texts]
-    if not any(spans):
-        return None
-    order = draw.permutation(len(texts))[:TRAINED_WINDOWS]
-    return CharacterModel().fit([texts[i] for i in order], [spans[i] for i in order])
+    return CharacterModel().fit(texts, spans) if any(spans) else None
 
 
 def mark_personal_data(docs: DataFrame, model: CharacterModel | None) -> DataFrame:

@@ -33,7 +33,7 @@ _ASSIGNED = _matches(r"(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x2
                      least=12, group=2, flags=re.IGNORECASE)
 _ASSIGNED_WORD = re.compile(r"pass|secret|token|api", re.ASCII | re.IGNORECASE).search
 
-_KEY_BEGINS, _KEY_ENDS = (re.compile(rf"-----{edge} [A-Z ]{{0,40}}PRIVATE KEY-----").search for edge in ("BEGIN", "END"))
+_KEY_BEGINS, _KEY_ENDS = (re.compile(rf"-----{edge} [A-Z ]{{0,40}}PRIVATE KEY(?: BLOCK)?-----").search for edge in ("BEGIN", "END"))
 
 
 def _private_keys(text: str) -> Found:
@@ -51,10 +51,12 @@ RULES: dict[str, tuple[int, Callable[[str], Found]]] = {
     "assign": (1, lambda text: _ASSIGNED(text) if _ASSIGNED_WORD(text) else []),
     "access": (1, lambda text: _matches(r"AKIA[A-Z0-9]+", least=18)(text) if "AKIA" in text else []),
     "hex": (1, _matches(r"[0-9a-f]{16,}")),
-    "private_key": (2, lambda text: _private_keys(text) if "PRIVATE KEY-----" in text else []),
+    "private_key": (3, lambda text: _private_keys(text) if " PRIVATE KEY" in text else []),
+    "service_token": (1, _matches(r"(?<![A-Za-z0-9_])(?:gh[pousr]_[A-Za-z0-9]{36,}|github_pat_[A-Za-z0-9_]{40,}|AIza[A-Za-z0-9_-]{35}"
+                                  r"|xox[abprs]-[A-Za-z0-9-]{10,}|glpat-[A-Za-z0-9_-]{20,}|sk_live_[A-Za-z0-9]{16,})")),
     "web_token": (1, lambda text: _matches(r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}")(text)
                   if "eyJ" in text else []),
-    "url_login": (2, lambda text: _matches(r"[a-z][a-z0-9+.-]{1,20}://[^\s/:@]*:[^\s/@]{3,}@[A-Za-z0-9]")(text)
+    "url_login": (3, lambda text: _matches(r"[a-z][a-z0-9+.-]{1,20}://[^\s/:@]*:[^\s/@]{3,}@(?=[A-Za-z0-9])")(text)
                   if "://" in text else []),
 }
 #: The rules whose findings are counted one by one in the report.

@@ -36,9 +36,9 @@ _PLAIN = re.compile(r"[^\W\d_]+").findall
 _SIGNS = re.escape("@$!|+*")
 #: A word of letters and signs or digits, characters one by one, or a letter three times in a row.
 _DISGUISED = re.compile(
-    rf"(?<![\w{_SIGNS}])(?=[\d{_SIGNS}]*[a-z])(?=[a-z]*[\d{_SIGNS}])[a-z\d{_SIGNS}]{{3,40}}(?![\w{_SIGNS}])"
+    rf"(?<![\w{_SIGNS}])(?=[\d{_SIGNS}]*[a-z])(?=[a-z]*[\d{_SIGNS}])[a-z\d{_SIGNS}]{{3,}}(?![\w{_SIGNS}])"
     rf"|(?<!\w)[a-z\d{_SIGNS}](?:[ ._-][a-z\d{_SIGNS}]){{2,}}(?!\w)"
-    r"|(?<!\w)[a-z]*([a-z])\1\1[a-z]*(?!\w)").finditer
+    r"|(?<!\w)(?=[a-z]++(?!\w))[a-z]*?([a-z])\1\1[a-z]*+").finditer
 _HAS_LETTER = re.compile("[a-z]").search
 #: Signs around a word, which may belong to the sentence.
 _EDGES = re.compile(rf"([{_SIGNS}]*)(.*?)([{_SIGNS}]*)").fullmatch

@@ -78,10 +78,11 @@ def test_long_and_unusual_secrets_are_redacted(spark):
     key = ("-----BEGIN RSA PRIVATE KEY-----\nProc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00FF\n\nMadeUp+Key\n"
            "-----END RSA PRIVATE KEY-----")
     urls = [f"https://me:{'Zq_' * 31}@example.com", f"https://{'Zq_' * 31}:x-basic@example.com", "redis://:madeup@example.com"]
-    docs = documents(spark, [f"a {key} b {key} c", *urls, "http://example.com:80/a@b", "-----BEGIN PRIVATE KEY----- is how it starts"])
+    docs = documents(spark, [f"a {key} b {key} c", *urls, "http://example.com:80/a@b", "-----BEGIN PRIVATE KEY----- is how it starts",
+                             "ghp_" + "aB3" * 13 + " -----BEGIN PGP PRIVATE KEY BLOCK-----\nx-y\n-----END PGP PRIVATE KEY BLOCK----- z"])
     rows = secrets.redact_secrets(docs, new_folder(spark, "ledger")).orderBy("doc_id").collect()
-    assert [r.text for r in rows] == ["a [secret] b [secret] c"] + ["[secret]xample.com"] * 3 + [
-        "http://example.com:80/a@b", "-----BEGIN PRIVATE KEY----- is how it starts"]
+    assert [r.text for r in rows] == ["a [secret] b [secret] c"] + ["[secret]example.com"] * 3 + [
+        "http://example.com:80/a@b", "-----BEGIN PRIVATE KEY----- is how it starts", "[secret] [secret] z"]
 
 
 def test_archives_survive_start_marks_inside_pages(spark):
