@@ -161,7 +161,9 @@ def _search(graphs: pd.DataFrame, queries: pd.DataFrame, nearest: int) -> pd.Dat
         found = graph.search(np.column_stack([asked, np.zeros(len(asked))]).astype(np.float32))
         scores = np.where(found >= 0, np.einsum("nkd,nd->nk", vectors[found], asked), -np.inf)
         for query, ids, row in zip(queries["query_id"], found, scores):
-            for k in np.argsort(-row, kind="stable")[:nearest + 1]:  # one more, as the query finds itself
+            # One more, as the query finds itself, and all that are as near as the last.
+            least = np.sort(row)[::-1][:nearest + 1][-1]
+            for k in np.flatnonzero(row >= least):
                 if ids[k] >= 0:
                     same = [i for i in g["ids"][ids[k]] if i != query]
                     out["query_id"] += [query] * len(same)

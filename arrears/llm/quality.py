@@ -27,8 +27,8 @@ MOST_REPEATED = 50
 LEAST_CONTENT = 0.5
 #: Labelled documents that the field is trained on, chosen by a hash of their id.
 TRAINED_ON = 3000
-#: Lines of a document that training looks at.
-TRAINED_LINES = 40
+#: Lines of a training sequence; longer documents give several.
+SEQUENCE = 64
 
 _SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 _UPPER = np.isin(np.arange(256), np.arange(ord("A"), ord("Z") + 1))
@@ -100,16 +100,17 @@ class LineField:
     def __init__(self, features: int = 10):
         self.weights, self.moves = np.zeros((features, 2)), np.zeros((2, 2))
 
-    def fit(self, documents: list[np.ndarray], labels: list[int], rounds: int = 150, rate: float = 0.1, penalty: float = 1e-3):
-        """Raise the likelihood of the labelled lines by gradient steps (Adam); both labels weigh the same."""
-        sizes = np.array([len(d) for d in documents])
-        x = np.zeros((len(documents), sizes.max(), self.weights.shape[0]))
-        for i, d in enumerate(documents):
-            x[i, :len(d)] = d
-        y = np.array(labels)
-        weight = 0.5 / np.maximum(np.bincount(y, minlength=2), 1)[y] / sizes
-        true = np.eye(2)[y][:, None, :] * (np.arange(x.shape[1]) < sizes[:, None])[..., None]
-        stays = np.diag(np.bincount(y, weights=weight * (sizes - 1), minlength=2))
+    def fit(self, documents: list[np.ndarray], labels: list[np.ndarray], rounds: int = 150, rate: float = 0.1, penalty: float = 1e-3):
+        """Raise the likelihood of labelled lines by gradient steps (Adam). Documents weigh the same, as do those that are mostly of one label and of the other."""
+        kind = np.array([int(y.mean() >= 0.5) for y in labels])
+        weight = 0.5 / np.maximum(np.bincount(kind, minlength=2), 1)[kind] / [len(d) for d in documents]
+        cuts = [(i, at) for i, d in enumerate(documents) for at in range(0, len(d), SEQUENCE)]
+        sizes, weight = np.array([len(documents[i][at:at + SEQUENCE]) for i, at in cuts]), weight[[i for i, _ in cuts]]
+        x, true = np.zeros((len(cuts), sizes.max(), self.weights.shape[0])), np.zeros((len(cuts), sizes.max(), 2))
+        for k, (i, at) in enumerate(cuts):
+            x[k, :sizes[k]] = documents[i][at:at + SEQUENCE]
+            true[k, np.arange(sizes[k]), labels[i][at:at + SEQUENCE]] = 1
+        stays = np.einsum("nta,ntb,n->ab", true[:, :-1], true[:, 1:], weight)  # padding has no label
         flat, state = np.concatenate([self.weights.ravel(), self.moves.ravel()]), np.zeros((2, self.weights.size + 4))
         for step in range(1, rounds + 1):
             weights, moves = flat[:-4].reshape(-1, 2), flat[-4:].reshape(2, 2)
@@ -128,20 +129,29 @@ class LineField:
 
 
 def train_line_field(docs: DataFrame, labels: DataFrame, most: int = TRAINED_ON) -> LineField | None:
-    """Train on at most ``most`` documents of ``labels`` (``doc_id``, ``quality`` 0 or 1), half of each label if there are enough.
+    """Train on the whole texts of at most ``most`` documents of ``labels`` (``doc_id``, ``quality`` 0 or 1), half of each label if there are enough.
 
+    All lines of a document have its label. So that the field learns that both kinds stand side by side,
+    each good text comes again with lines of a bad one before or behind it.
     None if there is no document with words for each of the two labels.
     """
     chosen = labels.filter("quality in (0, 1) and doc_id is not null").select("doc_id", "quality")
     pick = lambda q: chosen.filter(F.col("quality") == q).orderBy(F.xxhash64(F.lit(3), "doc_id"), "doc_id").limit(most // 2)
     # Both sides of the join are bounded by the sample; its ids are few enough to broadcast.
-    rows = (docs.select("doc_id", F.substring_index("text", "\n", TRAINED_LINES).alias("text"))
-            .join(F.broadcast(pick(0).union(pick(1))), "doc_id").orderBy("doc_id").collect())
+    rows = (docs.select("doc_id", "text").join(F.broadcast(pick(0).union(pick(1))), "doc_id").orderBy("doc_id").collect())
     rows = [r for r in rows if r.text and r.text.strip(_SPACE.decode())]
     if len({r.quality for r in rows}) < 2:
         return None
     _, features, _, owner = measure([r.text for r in rows])
-    return LineField(features.shape[1]).fit(np.split(features, np.flatnonzero(np.diff(owner)) + 1), [r.quality for r in rows])
+    documents = np.split(features, np.flatnonzero(np.diff(owner)) + 1)
+    lines = [np.full(len(d), r.quality) for d, r in zip(documents, rows)]
+    bad, draw = [d for d, r in zip(documents, rows) if r.quality == 0], np.random.default_rng(4)
+    for good in [d for d, r in zip(documents, rows) if r.quality == 1]:
+        other = bad[draw.integers(len(bad))][:max(1, len(good) // 2)]
+        parts = [(other, np.zeros(len(other), np.int64)), (good, np.ones(len(good), np.int64))][::draw.choice([-1, 1])]
+        documents.append(np.concatenate([p for p, _ in parts]))
+        lines.append(np.concatenate([y for _, y in parts]))
+    return LineField(features.shape[1]).fit(documents, lines)
 
 
 def judge_quality(docs: DataFrame, field: LineField | None) -> DataFrame:

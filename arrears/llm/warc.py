@@ -64,12 +64,12 @@ def write_archives(pages: DataFrame, folder: str, least_shared: int = LEAST_SHAR
      .option("lineSep", "\r\n").text(folder))  # a record ends in two line ends
 
 
-def _reached(steps: DataFrame) -> DataFrame:
-    """``file`` and ``at`` of what is reached from the start of each file along ``steps`` (``file``, ``at``, ``next``)."""
-    jumps, reached, turn = steps, steps.filter("at = 0").select("file", "at"), 0
+def _reached(heads: DataFrame, steps: DataFrame) -> DataFrame:
+    """Which of ``heads`` (``file``, ``at``) are reached from the start of each file along ``steps`` (``file``, ``at``, ``next``)."""
+    jumps, reached, turn = steps, heads.filter("at = 0"), 0
     while not jumps.isEmpty():
         further = reached.join(jumps, ["file", "at"]).select("file", F.col("next").alias("at"))
-        reached = written(reached.union(further.join(steps, ["file", "at"], "left_semi")), f"reached-{turn}")
+        reached = written(reached.union(further.join(heads, ["file", "at"], "left_semi")), f"reached-{turn}")
         onward = jumps.select("file", F.col("at").alias("next"), F.col("next").alias("onward"))
         jumps = written(jumps.join(onward, ["file", "next"]).select("file", "at", F.col("onward").alias("next")), f"jumps-{turn}")
         turn += 1
@@ -96,9 +96,10 @@ def _verified(pieces: DataFrame) -> DataFrame:
     head = ~F.col("follows") | F.col("target").isNotNull()
     runs = written(placed.join(targets, ["file", "at"], "left").withColumn("head", F.max(F.when(head, F.col("at"))).over(
         Window.partitionBy("file", "block").orderBy("nr"))).drop("target", "follows", "leaps"), "runs")
-    steps = written(runs.groupBy("file", F.col("head").alias("at")).agg(F.max_by("next", "at").alias("next"))
-                    .filter("next > at"), "steps")
-    real = _reached(steps).distinct().select("file", F.col("at").alias("head"), F.lit(True).alias("real"))
+    # A record without a length leads nowhere, but those of its run before it count.
+    steps = written(runs.groupBy("file", F.col("head").alias("at")).agg(F.max_by("next", F.when(F.col("next").isNotNull(), F.col("at"))).alias("next")),
+                    "steps")
+    real = _reached(steps.select("file", "at"), steps.filter("next > at")).distinct().select("file", F.col("at").alias("head"), F.lit(True).alias("real"))
     return runs.join(real, ["file", "head"], "left").select(
         "file", "block", "nr", "at", "next", "size", (F.col("real").isNotNull() & F.col("span").isNotNull()).alias("real"))
 
@@ -145,9 +146,11 @@ def archived_pages(records: DataFrame) -> DataFrame:
         field("WARC-Refers-To", f"<{PAGE}(-?[0-9]+)>").try_cast("long").alias("refers_to")), "records")
     held = read.filter("record_type = 'response' and page_id is not null").dropDuplicates(["page_id"]).select(
         F.col("page_id").alias("refers_to"), F.col("payload_bytes").alias("held_bytes"), F.col("payload_digest").alias("held_digest"))
-    return read.join(held, "refers_to", "left").select(
+    # Only revisits are looked up; the others have no key and would all meet in one task.
+    revisits = read.filter("refers_to is not null").join(held, "refers_to", "left").select(
         "page_id", F.coalesce("held_bytes", "payload_bytes").alias("payload_bytes"),
         F.coalesce("held_digest", "payload_digest").alias("payload_digest"), "record_type", "refers_to")
+    return read.filter("refers_to is null").select(*revisits.columns).union(revisits)
 
 
 def page_archive(spark: SparkSession, folder: str) -> DataFrame:

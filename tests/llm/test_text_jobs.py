@@ -263,3 +263,30 @@ def test_crowded_versions_equal_all_pairs(spark, monkeypatch, linked):
                 label = [new if x == old else x for x in label]
     rows = neardup.near_duplicates(documents(spark, texts), linked).orderBy("doc_id").collect()
     assert [r.component_id for r in rows] == label and 10 < len(set(label)) < len(texts) - 50
+
+
+def test_records_before_one_without_length_are_kept(spark, tmp_path):
+    # Made up: five records, one whose length cannot be read, and one behind it that nothing leads to.
+    record = lambda length, body: f"WARC/1.1\r\nWARC-Type: response\r\nContent-Length: {length}\r\n\r\n{body}\r\n\r\n"
+    (tmp_path / "a.warc").write_bytes("".join([*[record(2, f"p{i}") for i in range(5)], record("?", "lost"), record(2, "p9")]).encode())
+    (tmp_path / "b.warc").write_bytes(record(3, "one").encode())
+    got = warc.read_archives(spark, str(tmp_path))
+    assert sorted(bytes(r.payload).decode() for r in got.collect()) == ["one", "p0", "p1", "p2", "p3", "p4"]
+
+
+def test_equally_near_vectors_come_by_id(spark):
+    vectors = spark.createDataFrame([(i, [1.0, float(i % 50) - 25, float(i // 50)]) for i in range(100)], "vec_id long, embedding array<double>")
+    query = spark.createDataFrame([(1000, [2.0, 0.0, 0.0])], "vec_id long, embedding array<double>")
+    rows = neighbours.nearest_neighbours(vectors, query).orderBy("rank").collect()
+    assert [r.vec_id for r in rows] == list(range(20)) and {r.score for r in rows} == {2.0}
+
+
+def test_lines_of_both_kinds_are_told_apart(spark):
+    rng = random.Random(8)
+    good = lambda: "\n".join(" ".join(f"{rng.choice('abcdefgh')}{rng.randrange(99999)}word" for _ in range(25)) for _ in range(6))
+    menu = lambda: "\n".join("Home | Shop | {} # Login >".format(rng.randrange(9)) for _ in range(4))
+    docs = documents(spark, [good() if i % 2 else menu() for i in range(200)])
+    labels = spark.createDataFrame([(i, i % 2) for i in range(200)], "doc_id long, quality int")
+    field = quality.train_line_field(docs, labels)
+    counts, features, sizes, owner = quality.measure([menu() + "\n" + good(), good() + "\n" + menu()])
+    assert field.content(features, owner).tolist() == [False] * 4 + [True] * 12 + [False] * 4
