@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from arrears.operators.storage import new_folder
 from arrears.operators.versions import PublishedTables
-from arrears.plans import activity, attribution, checks, claim, drivers, events, identity, marts, masters, models
+from arrears.plans import activity, attribution, checks, claim, conflicts, drivers, events, identity, marts, masters, models
 from arrears.plans import outlook, panel, quality, refresh, scenarios, targeted
 from arrears.plans.staging import stage_table
 from arrears.plans.tables import RecoveryTables, tables_for
@@ -454,6 +454,12 @@ def account_month_refresh(spark: SparkSession, src_dir: str, loaded_until: str =
     return refresh.changes_between(published, old, published.latest())
 
 
+def borrower_conflict_review(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Per borrower id whose versions disagree: the chance that they are one person with changed details."""
+    t = _t(spark, src_dir)
+    return conflicts.same_person_probability(conflicts.other_versions(t.staged("raw_borrowers"), t.clean_borrowers), t.clean_borrowers)
+
+
 def data_quality_report(spark: SparkSession, src_dir: str) -> DataFrame:
     """Every data-quality figure over every event load, in one ordered table for sign-off."""
     t = _t(spark, src_dir)
