@@ -90,8 +90,8 @@ def _apart(index: DataFrame, sets: DataFrame, linked: int) -> tuple[DataFrame, D
     """Replace long lists by those of the differences from a typical member: the index, and links with these members.
 
     Let d(x) be the number of values in which x differs from the typical text, and o the number of differences that x
-    and y share. Then x and y differ in d(x) + d(y) - 2 o values, and a link allows a share ``most`` of the sum of both sizes. If x has no link with
-    the typical text, d(x) is above this share; from both follows the least o of every link, and a set must be
+    and y share. Then x and y differ in d(x) + d(y) - 2 o values, and a link allows a share ``most`` of the sum of both sizes. One of the two has no link with
+    the typical text, and the least d of such texts is known; so follows the least o of every link, and a set must be
     listed by so many of its rarest differences that one of any o is among them.
     """
     crowds = written(_long_lists(index), "crowds")
@@ -110,15 +110,16 @@ def _apart(index: DataFrame, sets: DataFrame, linked: int) -> tuple[DataFrame, D
     differ = written(differ.select("id", "centre", "n", "centre_n", "apart", "d", near.alias("near")), "differences")
 
     most = (100 - linked) / (100 + linked)
-    d, n, centre_n = F.col("d"), F.col("n"), F.col("centre_n")
-    over = d - most * (n + centre_n)  # above 0 for texts without a link
-    with_far = (d + most * (centre_n - n)) / 2
+    d, n = F.col("d"), F.col("n")
+    over = d - most * (n + F.col("centre_n"))  # above 0 for texts without a link
+    with_far = (d - most * n + F.col("far_least")) / 2
     with_near = F.greatest((over + 1 - most) / 2, over / (1 + most))
     length = lambda shared: F.greatest(F.lit(0), d - F.greatest(F.lit(1), F.ceil(shared - 1e-6)) + 1).cast("int")
     parts = differ.select("id", "centre", F.explode("apart").alias("value"))
     rarest = (parts.join(parts.groupBy("centre", "value").agg(F.count("*").alias("lists")), ["centre", "value"])
               .groupBy("id", "centre").agg(F.array_sort(F.collect_list(F.struct("lists", "value"))).alias("rarest")))  # no more than both sets have
-    rarest = written(differ.drop("apart").join(rarest, ["id", "centre"]), "rare-differences")
+    least = differ.filter("not near").groupBy("centre").agg(F.min(d - most * n).alias("far_least"))  # none: all are linked
+    rarest = written(differ.drop("apart").join(rarest, ["id", "centre"]).join(least, "centre"), "rare-differences")
     listed = lambda rows, shared, kind: (
         rows.select("id", "centre", F.explode(F.slice("rarest", F.lit(1), length(shared))).alias("of")).filter("of.lists > 1")
         .select("id", F.xxhash64("centre", "of.value", F.lit(kind)).alias("key")))
