@@ -12,7 +12,6 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -67,10 +66,13 @@ def payer_propensity_model(panel: DataFrame, reg_param: float = 0.01, max_iter:
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep")
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=max_iter,
                             standardization=True)
-    model = Pipeline(stages=[assembler, lr]).fit(tagged.filter(F.col("split") == "train"))
-    scored = model.transform(tagged)
-    return scored.select("account_id", "month_start", "split", F.col("label").cast("int").alias("label"),
-                         vector_to_array("probability")[1].alias("payer_probability"))
+    fitted = Pipeline(stages=[assembler, lr]).fit(tagged.filter(F.col("split") == "train")).stages[-1]
+    # A fitted model holds its session, which cannot go to tasks once any job has observed metrics; its weights can.
+    z = F.lit(float(fitted.intercept))
+    for name, weight in zip(FEATURES, fitted.coefficients.toArray()):
+        z = z + F.lit(float(weight)) * F.col(name)
+    return tagged.select("account_id", "month_start", "split", F.col("label").cast("int").alias("label"),
+                         (1 / (1 + F.exp(-z))).alias("payer_probability"))
 
 
 def holdout_auc(scored: DataFrame) -> float:

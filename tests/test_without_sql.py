@@ -6,6 +6,7 @@ import math
 
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from arrears import reports
@@ -73,6 +74,7 @@ def test_contact_clusters_match_union_find(spark, src):
 
 
 def test_payer_propensity_beats_chance_on_held_out_month(spark, src):
+    spark.range(1).observe(Observation(), F.count(F.lit(1)).alias("n")).collect()  # scoring works after observed jobs, too
     scored = reports.payer_propensity_model(spark, src)
     splits = {r.split for r in scored.select("split").distinct().collect()}
     assert splits == {"train", "holdout", "score"}
