@@ -28,6 +28,11 @@ PANEL_COLUMNS = [
 
 def counterfactual_panel(golden: DataFrame, post_from=POST_FROM) -> DataFrame:
     """One row per account-month row with treatment, newly-targeted flag and expanding prior means."""
+    return panel_by_account_row(golden, post_from).select(*PANEL_COLUMNS)
+
+
+def panel_by_account_row(golden: DataFrame, post_from=POST_FROM) -> DataFrame:
+    """The panel with ``account_row_id``, which tells rows of a repeated account apart."""
     post = post_from if isinstance(post_from, dt.date) else dt.date.fromisoformat(str(post_from))
     w = Window.partitionBy("account_id").orderBy("month_start", "account_row_id")
     prior = w.rowsBetween(Window.unboundedPreceding, -1)
@@ -41,7 +46,7 @@ def counterfactual_panel(golden: DataFrame, post_from=POST_FROM) -> DataFrame:
            .withColumn("prior_avg_recovery", F.avg(F.col("successful_recovery").cast("double")).over(prior))
            .withColumn("prior_payer_rate", F.avg(F.col("payer_flag").cast("double")).over(prior))
            .withColumn("prior_avg_calls", F.avg(F.col("calls_total").cast("double")).over(prior)))
-    return out.select(*PANEL_COLUMNS)
+    return out.select(*PANEL_COLUMNS, "account_row_id")
 
 
 def identification_set(panel: DataFrame) -> DataFrame:

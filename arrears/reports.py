@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from arrears.operators.storage import new_folder
 from arrears.operators.versions import PublishedTables
 from arrears.plans import activity, attribution, checks, claim, conflicts, drivers, events, identity, marts, masters, models
-from arrears.plans import outlook, panel, quality, refresh, scenarios, targeted
+from arrears.plans import matching, outlook, panel, quality, refresh, scenarios, targeted, vintages
 from arrears.plans.staging import stage_table
 from arrears.plans.tables import RecoveryTables, tables_for
 from arrears.sources.raw import RAW_COLUMNS, import_csv_delivery, read_raw
@@ -531,6 +531,11 @@ def month_end_forecast(spark: SparkSession, src_dir: str, partial_month="2026-08
     return outlook.month_end_forecast(_t(spark, src_dir).clean_payments, partial_month, days_seen)
 
 
+def recovery_vintages(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Each month's recovery as it was known at every month end, so that a claim can be checked against the data of its day."""
+    return vintages.recovery_vintages(read_raw(spark, src_dir, "raw_payments"), _t(spark, src_dir).clean_accounts)
+
+
 def executive_dashboard(spark: SparkSession, src_dir: str, base_month=claim.BASE_MONTH, compare_month=claim.COMPARE_MONTH) -> DataFrame:
     """Every figure of the one-page leadership dashboard."""
     return outlook.executive_dashboard(monthly_recovery_kpis(spark, src_dir), same_account_cohort(spark, src_dir, base_month, compare_month),
@@ -548,6 +553,21 @@ def targeting_effect_estimate(spark: SparkSession, src_dir: str) -> DataFrame:
     return models.targeting_effect_estimate(counterfactual_panel(spark, src_dir))
 
 
+def _scored_accounts(spark: SparkSession, src_dir: str, compare_month) -> DataFrame:
+    return matching.scored_accounts(panel.panel_by_account_row(_t(spark, src_dir).golden_account_month), compare_month)
+
+
+def matched_control_accounts(spark: SparkSession, src_dir: str, compare_month=claim.COMPARE_MONTH) -> DataFrame:
+    """For every newly targeted account a similar one that was not. ``matched_comparison`` reports how alike both groups are."""
+    return matching.match_controls(_scored_accounts(spark, src_dir, compare_month))
+
+
+def matched_comparison(spark: SparkSession, src_dir: str, compare_month=claim.COMPARE_MONTH) -> DataFrame:
+    """Balance of each characteristic before and after matching, and what matched accounts paid with and without new targeting."""
+    accounts = _scored_accounts(spark, src_dir, compare_month)
+    return matching.matching_balance(accounts, matching.match_controls(accounts))
+
+
 # ------------------------------------------------------------------ optional loads
 # SMS, field-visit, call-attempt, vendor and status-history loads are not part of
 # every delivery. They are read from ``src_dir`` like the others, or passed in as a
