@@ -2,14 +2,15 @@
 
 Patterns find mail addresses, IP addresses, card and phone numbers. They miss
 what stands next to other digits or signs, because a match that fails its check is not
-tried again. A bidirectional LSTM reads the characters around, a conditional
+tried again, and what people write so that programs do not find it: "jo at example dot com",
+"10[.]0[.]0[.]1", a phone number without its plus. A bidirectional LSTM reads the characters around, a conditional
 random field on top decodes them to spans, and spans that pass the same checks
-are added. It is trained in numpy on the spans that the patterns find, with
-other numbers put next to them.
+once they are written plainly are added. It is trained in numpy on the spans that the patterns find, on
+the same spans rewritten in such ways, and with other numbers put next to them.
 
-Every kind of personal data here holds a digit or an @. Windows are laid over
-all such characters of a text with their surroundings, half overlapping; text without them cannot
-hold a span and is not decoded. Spans from all windows of a text are then
+Every kind of personal data here holds a digit, an @, "dot" or a bracketed "at". Windows are laid over
+all such places of a text with their surroundings, half overlapping; text without them
+is not decoded. Spans from all windows of a text are then
 reconciled: of those that overlap, the set with the highest total weight stays.
 """
 
@@ -26,12 +27,12 @@ from arrears.llm.crf import best_path, marginals
 from arrears.llm.tables import with_text_columns
 
 KINDS = ("email", "ip", "card", "phone")
-WINDOW = 64
+WINDOW = 96
 HIDDEN = 16
 #: Documents with a digit or @ that the model is trained on, chosen by a hash of their id.
 TRAINED_ON = 400
 #: Windows and gradient steps of the training.
-TRAINED_WINDOWS, STEPS = 1500, 160
+TRAINED_WINDOWS, STEPS = 1500, 300
 
 _NAME_BACKWARDS = re.compile(r"[A-Za-z0-9._%+-]+").match
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+").match
@@ -69,7 +70,36 @@ _FULL = {"email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+
          "ip": re.compile(r"[0-9]{1,3}(\.[0-9]{1,3}){3}").fullmatch,
          "card": re.compile(r"[0-9]([\x20.-]?[0-9])+").fullmatch,
          "phone": re.compile(r"\+?[(0-9][\x20().0-9-]+[0-9]").fullmatch}
-_TELLING = re.compile(r"[0-9@]").finditer
+_TELLING = re.compile(r"[0-9@]|\b[Dd][Oo][Tt]\b|[\[({][Aa][Tt][\])}]").finditer
+_AT = re.compile(r"\x20*(?:@|[\[({]at[\])}]|\bat\b)\x20*", re.I)
+_DOT = re.compile(r"\x20*(?:[\[({](?:\.|dot)[\])}]|\.|\bdot\b)\x20*", re.I)
+
+
+def plainly(kind: str, span: str) -> str:
+    """A span without disguise: "jo (at) example dot com" is jo@example.com."""
+    if kind in ("email", "ip"):
+        span = _DOT.sub(".", span)
+    return _AT.sub("@", span) if kind == "email" else span
+
+
+def disguised(text: str, spans: list[tuple[int, int, int]], draw: np.random.Generator) -> tuple[str, list[tuple[int, int, int]]]:
+    """A text with its spans written in ways that the patterns miss, and where they are now."""
+    out, found, at = "", [], 0
+    for start, kind, end in spans:
+        words = text[start:end]
+        if KINDS[kind] in ("email", "ip"):
+            dot = str(draw.choice([" dot ", "[.]", " . ", "(dot)", " [dot] "] if kind == 0 else ["[.]", " . ", "(.)"]))
+            words = words.replace(".", dot) if kind else re.sub(r"\.(?=[^@]*$)", lambda _: dot, words)
+            words = words.replace("@", str(draw.choice([" at ", "(at)", " [at] ", " @ "])))
+        elif KINDS[kind] == "card":
+            digits = re.sub("[^0-9]", "", words)
+            words = str(draw.choice([".", "-", " "])).join(digits[i:i + 4] for i in range(0, len(digits), 4))
+        else:
+            words = words.lstrip("+")
+        out += text[at:start] + words
+        found.append((len(out) - len(words), kind, len(out)))
+        at = end
+    return out + text[at:], found
 
 
 def valid(kind: str, span: str) -> bool:
@@ -163,7 +193,7 @@ class CharacterModel:
             out |= {way + "_own": slope, way + "_in": table}
         return out
 
-    def fit(self, texts: list[str], spans: list[list[tuple[int, int, int]]], steps: int = STEPS, batch: int = 128) -> CharacterModel:
+    def fit(self, texts: list[str], spans: list[list[tuple[int, int, int]]], steps: int = STEPS, batch: int = 64) -> CharacterModel:
         """Train on windows with labelled spans (start, kind, end) by gradient steps (Adam)."""
         x, sizes = _characters(texts), np.array([len(t) for t in texts])
         labels = np.zeros(x.shape, np.int64)
@@ -203,7 +233,7 @@ class CharacterModel:
 
 
 def windows(text: str) -> list[int]:
-    """Starts of half overlapping windows that cover every digit and @ with what surrounds it."""
+    """Starts of half overlapping windows that cover every place that may belong to a span, with what surrounds it."""
     half, cells = WINDOW // 2, set()
     for m in _TELLING(text):
         cells |= {m.start() // half - 1, m.start() // half}
@@ -238,7 +268,7 @@ def find_personal_data(texts: list[str], model: CharacterModel | None) -> list[t
         for (i, at), found in zip(part, model.spans([texts[i][at:at + WINDOW] for i, at in part])):
             for start, kind, end in found:
                 cut = (start == 0 and at > 0) or (end == WINDOW and at + WINDOW < len(texts[i]))
-                span, words = (at + start, kind, at + end), texts[i][at + start:at + end]
+                span, words = (at + start, kind, at + end), plainly(KINDS[kind], texts[i][at + start:at + end])
                 if not cut and _FULL[KINDS[kind]](words) and valid(KINDS[kind], words):
                     weights[i][span] = weights[i].get(span, 0) + end - start
     out = []
@@ -260,7 +290,7 @@ def _examples(text: str) -> list[str]:
 
 
 def train_character_model(docs: DataFrame, most: int = TRAINED_ON) -> CharacterModel | None:
-    """Train on ``TRAINED_WINDOWS`` windows of at most ``most`` documents, with the spans that patterns find in them. None if they hold no span."""
+    """Train on ``TRAINED_WINDOWS`` windows of at most ``most`` documents, with the spans that patterns find in them, as they are and disguised. None if they hold no span."""
     ids = (docs.filter(F.col("text").rlike("[0-9@]") & F.col("doc_id").isNotNull()).select("doc_id")
            .orderBy(F.xxhash64(F.lit(7), "doc_id"), "doc_id").limit(most))
     chosen = docs.select("doc_id", "text").join(F.broadcast(ids.distinct()), "doc_id")
@@ -268,7 +298,12 @@ def train_character_model(docs: DataFrame, most: int = TRAINED_ON) -> CharacterM
     texts = [r.example for r in with_text_columns(chosen, "examples array<string>", start).select(F.explode("examples").alias("example"))
              .orderBy(F.xxhash64(F.lit(3), "example"), "example").limit(TRAINED_WINDOWS).collect()]
     spans = [by_pattern(t) for t in texts]
-    return CharacterModel().fit(texts, spans) if any(spans) else None
+    if not any(spans):
+        return None
+    draw = np.random.default_rng(5)
+    rewritten = [disguised(t, s, draw) for t, s in zip(texts, spans) if s]
+    whole = [(t, s) for t, s in rewritten if len(t) <= WINDOW]
+    return CharacterModel().fit(texts + [t for t, _ in whole], spans + [s for _, s in whole])
 
 
 def mark_personal_data(docs: DataFrame, model: CharacterModel | None) -> DataFrame:

@@ -209,11 +209,24 @@ def test_personal_data_model_finds_what_patterns_find(spark):
     hits = sum({(a + at, k, b + at) for at in privacy.windows(t) for a, k, b in model.spans([t[at:at + privacy.WINDOW]])[0]}
                >= set(privacy.by_pattern(t)) for t in held_out)
     assert hits >= 80
+    # Written in ways that patterns miss, most are still found; texts with other numbers get no span.
+    draw = np.random.default_rng(3)
+    hidden = [privacy.disguised(t, privacy.by_pattern(t), draw) for t in held_out]
+    found = privacy.find_personal_data([t for t, _ in hidden], model)
+    assert sum(set(want) <= set(got) for (_, want), (_, got) in zip(hidden, found)) >= 70
+    plain = [f"{words(rng, 6, 9)} {rng.randrange(5000)} {words(rng, 4, 9)} at dot {rng.randrange(50)}" for _ in range(100)]
+    assert sum(bool(got) for _, got in privacy.find_personal_data(plain, model)) == 0
     rows = privacy.mark_personal_data(documents(spark, [None, "", "a 1.2.3.4"]), model).orderBy("doc_id").collect()
     assert [r.base for r in rows] == ["", "", "ip:2:9"] and rows[0].found == ""
     assert privacy.train_character_model(documents(spark, ["none"])) is None
 
 
+def test_disguise_is_undone():
+    for kind, hidden, plain in [("email", "jo.x (at) mail dot example [dot] com", "jo.x@mail.example.com"), ("email", "jo @ a . b", "jo@a.b"),
+                                ("ip", "10[.]0 . 0(.)1", "10.0.0.1"), ("phone", "1 (200) 555-0000", "1 (200) 555-0000")]:
+        assert privacy.plainly(kind, hidden) == plain
+
+
 def test_best_spans_do_not_overlap():
     spans = {(0, 0, 5): 5, (4, 1, 6): 3, (5, 0, 9): 4, (1, 2, 9): 8}
     assert privacy.reconcile(spans) == [(0, 0, 5), (5, 0, 9)]
