@@ -1,39 +1,33 @@
-"""Idempotent micro-batch sinks and readers of change logs.
+"""Idempotent micro-batch sinks.
 
 Each micro-batch writes its own ``batch_id=N`` folder with overwrite, so a
 batch replayed after a failure replaces exactly what its first attempt wrote.
-Readers fold the log: tables keep the latest event per id, aggregates sum
-signed deltas.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 
 def write_batch(df: DataFrame, root: str, part: str, batch_id: int) -> None:
     """Write one micro-batch's rows of one output, replacing any earlier attempt of that batch."""
-    df.write.mode("overwrite").parquet(os.path.join(root, part, f"batch_id={batch_id}"))
+    df.write.mode("overwrite").option("compression", "zstd").parquet(os.path.join(root, part, f"batch_id={batch_id}"))
 
 
-def read_part(spark: SparkSession, root: str, part: str, schema=None) -> DataFrame:
-    path = os.path.join(root, part)
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
+def read_part(spark: SparkSession, root: str, part: str) -> DataFrame:
+    """The rows that all micro-batches wrote of one output."""
+    return spark.read.parquet(os.path.join(root, part)).drop("batch_id")
 
 
-def signed(op: str = "_op"):
-    """+1 for a published row, -1 for a retracted one."""
-    return F.when(F.col(op) == "+", F.lit(1)).when(F.col(op) == "-", F.lit(-1)).otherwise(F.lit(0))
-
-
-def latest_rows(changes: DataFrame, key: str, columns: list[str]) -> DataFrame:
-    """Rows of the latest change of every id, when that change publishes ("+")."""
-    last = changes.groupBy(key).agg(F.max("_seq").alias("_last"))
-    cur = changes.join(last, [key], "inner").filter((F.col("_seq") == F.col("_last")) & (F.col("_op") == "+"))
-    return cur.select(*columns)
+def start_batches(stream: DataFrame, step: Callable[[DataFrame], DataFrame], out_dir: str, part: str, checkpoint_dir: str,
+                  trigger: dict | None = None) -> StreamingQuery:
+    """Start a query that writes ``step`` of each micro-batch as ``part``."""
+    writer = (stream.writeStream.option("checkpointLocation", checkpoint_dir)
+              .foreachBatch(lambda rows, batch_id: write_batch(step(rows), out_dir, part, batch_id)))
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.start()

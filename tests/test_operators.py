@@ -281,3 +281,23 @@ def test_reports_see_rows_added_to_a_load(spark, tmp_path):
     add("raw_complaints", complaint | {"complaint_id": "C2"}, 2)
     assert {r.complaint_id for r in reports.clean_complaints(spark, folder).collect()} == {"C1", "C2"}
     assert not os.path.exists(replaced.removeprefix("file:"))
+
+
+def test_versions_of_batches_merge_to_those_of_all_copies(spark):
+    copies = spark.createDataFrame([  # id, critical value, reference, load order, batch
+        ("same", "x", None, 1, 0), ("same", "X", "r", 2, 0), ("same", "x", None, 3, 1),
+        ("later conflict", "x", "r", 4, 0), ("later conflict", "y", None, 5, 1),
+        ("later null", "x", None, 6, 0), ("later null", None, None, 7, 1),
+        ("early conflict", "x", None, 8, 0), ("early conflict", "y", None, 9, 0), ("early conflict", "y", None, 10, 1),
+        ("always conflict", "x", None, 11, 0), ("always conflict", "y", None, 12, 0),
+        ("always conflict", "x", None, 13, 1), ("always conflict", "y", None, 14, 1), ("once", None, None, 15, 1),
+    ], "id string, value string, reference string, _row_id long, batch int")
+
+    def versions(rows):
+        return keyed_versions(rows, "id", ["value"], [F.col("reference").isNotNull(), F.col("_row_id")])
+
+    merged = versions(versions(copies.filter("batch = 0")).union(versions(copies.filter("batch = 1"))))
+    assert merged.columns == versions(copies).columns
+    assert sorted(map(tuple, merged.select("id", "_conflict", "_row_id").collect())) == [
+        ("always conflict", True, 14), ("early conflict", True, 10), ("later conflict", True, 4), ("later null", True, 7),
+        ("once", False, 15), ("same", False, 2)]
