@@ -14,7 +14,7 @@ import uuid
 from dataclasses import dataclass, field
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -81,7 +81,7 @@ class Change:
         """Write ``rows`` as ``table``; ``part`` names the part of each row.
 
         ``keep`` lists parts of the last version that stay as they are beside the new ones. ``checks`` are measured by the job
-        that writes the rows, without reading them again.
+        that writes the rows; only the ``unique`` columns are read again, so that whole rows are never brought together by them.
         """
         folder, spark = f"data/{table}/{uuid.uuid4().hex}", self.tables.spark
         path = f"{self.tables.folder}/{folder}"
@@ -94,8 +94,12 @@ class Change:
             files, at = file_system(spark, path)
             names = [s.getPath().getName() for s in files.listStatus(at) if s.isDirectory()]
             parts = {unquote(n.removeprefix("_part=")): f"{folder}/{n}" for n in names if n.startswith("_part=")}
-        if observed is not None:
-            broken = {name: n for name, n in observed.get.items() if n}
+        if checks is not None:
+            broken = {name: n for name, n in (observed.get if observed else {}).items() if n}
+            if checks.unique and parts:
+                written = spark.read.schema(rows.schema).parquet(*[f"{self.tables.folder}/{p}" for p in parts.values()])
+                if n := _repeated(written, checks.unique):
+                    broken[f"rows without a {', '.join(checks.unique)} of their own"] = n
             if broken:
                 raise BrokenContract(f"{table}: " + ", ".join(f"{n} {name}" for name, n in broken.items()))
         kept = {p: self.contents[table]["parts"][p] for p in keep or []}
@@ -126,16 +130,18 @@ class Change:
         return self.version
 
 
-def _observed(rows: DataFrame, checks: Checks) -> tuple[Observation, DataFrame]:
-    """Count what breaks the checks while the rows pass by."""
-    seen, columns = Observation(), rows.columns
+def _observed(rows: DataFrame, checks: Checks) -> tuple[Observation | None, DataFrame]:
+    """Count negative values and missing rows while the rows pass by."""
+    seen = Observation()
     count = lambda broken: F.coalesce(F.sum(F.when(broken, 1).otherwise(0)), F.lit(0))
     measures = [count(F.col(c) < 0).alias(f"rows with a negative {c}") for c in checks.not_negative]
-    if checks.unique:
-        nth = F.row_number().over(Window.partitionBy(*checks.unique).orderBy(F.lit(1)))
-        rows = rows.withColumn("_nth", nth)
-        missing = F.array_contains(F.array(*[F.col(c).isNull() for c in checks.unique]), True)
-        measures.append(count((F.col("_nth") > 1) | missing).alias(f"rows without a {', '.join(checks.unique)} of their own"))
     if checks.filled:
         measures.append(F.when(F.count(F.lit(1)) == 0, 1).otherwise(0).alias("missing rows"))
-    return seen, rows.observe(seen, *measures).select(*columns)
+    return (seen, rows.observe(seen, *measures)) if measures else (None, rows)
+
+
+def _repeated(rows: DataFrame, unique: list[str]) -> int:
+    """Number of rows that lack one of the columns or repeat an earlier row's."""
+    missing = F.array_contains(F.array(*[F.col(c).isNull() for c in unique]), True)
+    same = rows.groupBy(*unique).agg(F.count(F.lit(1)).alias("n"))
+    return same.agg(F.sum(F.when(missing, F.col("n")).otherwise(F.col("n") - 1))).first()[0] or 0
