@@ -2,8 +2,8 @@
 
 Both start from the panel collapsed to one row per (account, month) - an
 account id repeated in the master contributes once - and pair each month with
-the account's next or previous month by an equi-join on the shifted month,
-so no window ever spans a whole table.
+the account's next or previous month within the account's own rows, so the
+panel is computed once and no window ever spans a whole table.
 """
 
 from __future__ import annotations
@@ -12,20 +12,23 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from arrears.operators.storage import written
+
 FEATURES = ["prior_avg_recovery", "prior_payer_rate", "prior_avg_calls", "dpd", "outstanding_amount",
             "targeted_days", "campaigns_targeted", "calls_total", "answered_outbound_calls",
             "whatsapp_payment_clicks", "ptp_count", "ptp_kept", "complaint_count", "payer_flag",
             "successful_recovery", "recommended_voice_flag", "recommended_whatsapp_flag", "recommended_field_flag"]
 
 
-def _reusable(df: DataFrame) -> DataFrame:
-    """Materialise a frame the optimiser iterates over: checkpointed when a folder is set, else cached."""
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df.persist()
+def _beside(column: str, months: int) -> Column:
+    """``column`` of the same account in the month before (-1) or after (1), null if it has no row for it."""
+    order = Window.partitionBy("account_id").orderBy("month_start")
+    near = lambda c: F.lead(c, months).over(order)
+    adjacent = F.col("account_id").isNotNull() & (near("month_start") == F.add_months("month_start", months))
+    return F.when(adjacent, near(column))
 
 
 def account_months(panel: DataFrame) -> DataFrame:
@@ -39,9 +42,7 @@ def account_months(panel: DataFrame) -> DataFrame:
 
 def next_month_labels(am: DataFrame) -> DataFrame:
     """Attach ``label`` = payer flag of the same account in the following month (null if unknown)."""
-    nxt = am.select("account_id", F.add_months("month_start", -1).alias("month_start"),
-                    F.col("payer_flag").alias("label"), F.col("is_complete_month").alias("_label_complete"))
-    return am.join(nxt, ["account_id", "month_start"], "left")
+    return am.withColumns({"label": _beside("payer_flag", 1), "_label_complete": _beside("is_complete_month", 1)})
 
 
 def payer_propensity_model(panel: DataFrame, reg_param: float = 0.01, max_iter: int = 50) -> DataFrame:
@@ -55,14 +56,13 @@ def payer_propensity_model(panel: DataFrame, reg_param: float = 0.01, max_iter:
     """
     # The next month decides the label whether or not the account is targeted again in it.
     am = next_month_labels(account_months(panel)).filter(F.col("targeted_flag") == 1)
-    am = am.fillna(0.0, subset=[c for c in FEATURES])
+    am = written(am.fillna(0.0, subset=[c for c in FEATURES]), "labelled-months")
     labelled = am.filter(F.col("label").isNotNull() & (F.col("_label_complete") == 1))
     holdout_month = labelled.agg(F.max("month_start").alias("h"))
     tagged = (am.crossJoin(F.broadcast(holdout_month))
               .withColumn("split", F.when(F.col("label").isNull() | (F.col("_label_complete") != 1), F.lit("score"))
                           .when(F.col("month_start") == F.col("h"), F.lit("holdout")).otherwise(F.lit("train")))
               .withColumn("label", F.when(F.col("_label_complete") == 1, F.col("label"))))
-    tagged = _reusable(tagged)
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep")
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=max_iter,
                             standardization=True)
@@ -93,13 +93,12 @@ def targeting_effect_estimate(panel: DataFrame) -> DataFrame:
     ``ALL`` row pools every month's account pairs.
     """
     am = account_months(panel).filter(F.col("is_complete_month") == 1)
-    prev = am.select("account_id", F.add_months("month_start", 1).alias("month_start"),
-                     F.col("successful_recovery").alias("_prev_rec"), F.col("targeted_flag").alias("_prev_t"))
-    pairs = am.join(prev, ["account_id", "month_start"], "inner")
+    pairs = am.withColumns({"_prev_rec": _beside("successful_recovery", -1), "_prev_t": _beside("targeted_flag", -1)})
     grp = (F.when((F.col("targeted_flag") == 1) & (F.col("_prev_t") == 0), F.lit("treated"))
            .when((F.col("targeted_flag") == 0) & (F.col("_prev_t") == 0), F.lit("control")))
-    d = (pairs.withColumn("group", grp).filter(F.col("group").isNotNull())
-         .withColumn("delta", F.col("successful_recovery") - F.col("_prev_rec")))
+    d = written(pairs.withColumn("group", grp).filter(F.col("group").isNotNull())
+                .select("month_start", "group", (F.col("successful_recovery") - F.col("_prev_rec")).alias("delta")),
+                "recovery-changes")
 
     def summarise(df: DataFrame, keys: list) -> DataFrame:
         t, c = F.col("group") == "treated", F.col("group") == "control"
