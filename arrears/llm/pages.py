@@ -97,8 +97,8 @@ def repeated(tokens: np.ndarray, page: np.ndarray, depth: int) -> np.ndarray:
 
 @F.pandas_udf(BinaryType())
 def _packed(text: pd.Series) -> pd.Series:
-    """Texts as they travel to their shards, in half the bytes."""
-    return text.map(lambda t: zlib.compress(t.encode("utf-8", "surrogatepass"), 1))
+    """Texts as they travel to their shards, in less than half the bytes."""
+    return text.map(lambda t: zlib.compress(t.encode("utf-8", "surrogatepass"), 6))
 
 
 def _evidence(shard: pa.Table) -> pa.Table:
