@@ -17,3 +17,14 @@ def test_masters_are_shuffled_once(spark):
     out = survive_master(rows, "id", ["name"], [F.col("nr")], "flag")
     assert _plan(out).count("Exchange") == 1
     assert sorted(tuple(r) for r in out.collect()) == [("B1", "Eve", 3, 3, 2, 1), ("B2", "Bo", 4, 1, 1, 0)]
+
+
+def test_targeted_days_are_counted_without_more_rows(spark):
+    days = [("A1", "2026-07-01", "C1"), ("A1", "2026-07-01", "C2"), ("A1", "2026-07-31", "C1"), ("A1", "2026-08-31", None), ("A1", None, "C1")]
+    rows = (spark.createDataFrame(days, "account_id string, day string, campaign_id string").withColumn("target_date", F.to_date("day"))
+            .withColumn("month_start", F.trunc("target_date", "MM")).withColumns({c: F.lit(1) for c in (
+                "priority", "campaign_window_valid_flag", "static_target_rule_match_flag")}).withColumn("recommended_channel", F.lit("SMS")))
+    out = golden.targeting_rollup(rows)
+    assert "Expand" not in _plan(out)
+    assert {r.month_start: (r.target_rows, r.targeted_days, r.campaigns_targeted) for r in out.collect()} == {
+        dt.date(2026, 7, 1): (3, 2, 2), dt.date(2026, 8, 1): (1, 1, 0), None: (1, 0, 1)}
