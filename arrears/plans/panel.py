@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 POST_FROM = dt.date(2026, 7, 1)
+#: Account-month rows that one task puts in order.
+ORDERED = 100_000
 
 PANEL_COLUMNS = [
     "month_start", "account_id", "borrower_id", "post_midyear_flag", "targeted_flag", "newly_targeted_flag",
@@ -32,12 +34,17 @@ def counterfactual_panel(golden: DataFrame, post_from=POST_FROM) -> DataFrame:
 
 
 def panel_by_account_row(golden: DataFrame, post_from=POST_FROM) -> DataFrame:
-    """The panel with ``account_row_id``, which tells rows of a repeated account apart."""
+    """The panel with ``account_row_id``, which tells rows of a repeated account apart.
+
+    Months without activity are mostly zeros, which take little room in a shuffle and much in a sort. So the number of parts
+    follows from the rows, not from their shuffled size.
+    """
     post = post_from if isinstance(post_from, dt.date) else dt.date.fromisoformat(str(post_from))
     w = Window.partitionBy("account_id").orderBy("month_start", "account_row_id")
     prior = w.rowsBetween(Window.unboundedPreceding, -1)
     prev_targeted = F.lag("targeted_flag").over(w)
-    out = (golden
+    parts = golden.count() // ORDERED + 1
+    out = (golden.repartition(parts, "account_id")
            .withColumn("post_midyear_flag",
                        F.when(F.col("month_start") >= F.lit(post), F.lit(1)).otherwise(F.lit(0)).cast("int"))
            .withColumn("newly_targeted_flag",

@@ -28,3 +28,14 @@ def test_targeted_days_are_counted_without_more_rows(spark):
     assert "Expand" not in _plan(out)
     assert {r.month_start: (r.target_rows, r.targeted_days, r.campaigns_targeted) for r in out.collect()} == {
         dt.date(2026, 7, 1): (3, 2, 2), dt.date(2026, 8, 1): (1, 1, 0), None: (1, 0, 1)}
+
+
+def test_panel_parts_follow_from_its_rows(spark, monkeypatch):
+    monkeypatch.setattr(panel, "ORDERED", 10)
+    derived = {"post_midyear_flag", "newly_targeted_flag", "prior_avg_recovery", "prior_payer_rate", "prior_avg_calls"}
+    months = spark.range(100).select(F.col("id").alias("account_row_id"), *[
+        F.lit(dt.date(2026, 7, 1)).alias(c) if c == "month_start" else F.col("id").cast("string").alias(c) if c == "account_id" else F.lit(0).alias(c)
+        for c in panel.PANEL_COLUMNS if c not in derived])
+    out = panel.panel_by_account_row(months)
+    assert out.rdd.getNumPartitions() == 11
+    assert out.count() == 100
