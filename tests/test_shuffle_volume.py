@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from arrears.operators import dedupe
 from arrears.operators.survivorship import survive_master
 from arrears.plans import golden, panel
 
@@ -39,3 +40,11 @@ def test_panel_parts_follow_from_its_rows(spark, monkeypatch):
     out = panel.panel_by_account_row(months)
     assert out.rdd.getNumPartitions() == 11
     assert out.count() == 100
+
+
+def test_copies_are_sorted_once(spark):
+    copies = spark.range(200).select((F.col("id") % 100).alias("nr"), F.when(F.col("id") >= 100, "AG1").alias("agent"), F.col("id").alias("_row_id"),
+                                     F.when(F.col("id") == 107, "BUSY").when(F.col("id") == 8, None).when(F.col("id") < 100, "ok").otherwise("OK").alias("status"))
+    out = dedupe.keyed_versions(copies, "nr", ["status"], [F.col("agent").isNotNull(), F.col("_row_id")])
+    assert _plan(out).count("Sort [") == 1
+    assert {(r.nr, r._conflict, r._row_id) for r in out.collect()} == {(n, n in (7, 8), n + 100) for n in range(100)}
