@@ -48,3 +48,11 @@ def test_copies_are_sorted_once(spark):
     out = dedupe.keyed_versions(copies, "nr", ["status"], [F.col("agent").isNotNull(), F.col("_row_id")])
     assert _plan(out).count("Sort [") == 1
     assert {(r.nr, r._conflict, r._row_id) for r in out.collect()} == {(n, n in (7, 8), n + 100) for n in range(100)}
+
+
+def test_copies_are_sorted_in_parts_that_follow_from_their_rows(spark, monkeypatch):
+    monkeypatch.setattr(dedupe, "ORDERED", 10)
+    copies = spark.range(200).select((F.col("id") % 100).alias("nr"), F.col("id").alias("_row_id"), F.lit("OK").alias("status"))
+    out = dedupe.keyed_versions(copies, "nr", ["status"], [F.col("_row_id")])
+    assert out.rdd.getNumPartitions() == 21
+    assert out.count() == 100
