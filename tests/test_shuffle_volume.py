@@ -56,3 +56,16 @@ def test_copies_are_sorted_in_parts_that_follow_from_their_rows(spark, monkeypat
     out = dedupe.keyed_versions(copies, "nr", ["status"], [F.col("_row_id")])
     assert out.rdd.getNumPartitions() == 21
     assert out.count() == 100
+
+
+def test_account_months_are_joined_in_parts_that_follow_from_the_accounts(spark, monkeypatch):
+    monkeypatch.setattr(golden, "JOINED", 10)
+    texts = ["account_id", "borrower_id", "loan_type", "dpd_bucket", "risk_segment", "account_status", "account_timezone", "city", "state"]
+    accounts = spark.range(200).select(F.col("id").alias("_row_id"), *[F.col("id").cast("string").alias(c) for c in texts],
+                                       *[F.lit(0).alias(c) for c in ("principal_amount", "outstanding_amount", "dpd", "borrower_conflict_flag")])
+    months = spark.createDataFrame([(dt.date(2026, 7, 1),), (dt.date(2026, 8, 1),)], "month_start date")
+    complaints = spark.createDataFrame([("5", dt.date(2026, 7, 1), 3)], "account_id string, month_start date, complaint_count long")
+    out = golden.golden_account_month(accounts, months, months.selectExpr("max(month_start) AS observed_through"), [complaints])
+    assert out.rdd.getNumPartitions() == 21
+    assert out.count() == 400
+    assert [(r.account_id, r.month_start, r.complaint_count) for r in out.filter("complaint_count > 0").collect()] == [("5", dt.date(2026, 7, 1), 3)]
