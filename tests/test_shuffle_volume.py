@@ -69,3 +69,31 @@ def test_account_months_are_joined_in_parts_that_follow_from_the_accounts(spark,
     assert out.rdd.getNumPartitions() == 21
     assert out.count() == 400
     assert [(r.account_id, r.month_start, r.complaint_count) for r in out.filter("complaint_count > 0").collect()] == [("5", dt.date(2026, 7, 1), 3)]
+
+
+def test_agents_vendors_and_messages_are_counted_in_one_shuffle(spark):
+    july = dt.date(2026, 7, 1)
+    calls = spark.createDataFrame([("A1", july, "G1", "V1"), ("A1", july, "G2", "V1"), ("A1", july, "G1", None), ("A2", july, None, None)],
+                                  "account_id string, month_start date, agent_id string, vendor_id string").withColumns(
+        {"direction": F.lit("OUTBOUND"), "call_status": F.lit("ANSWERED"), "duration_sec": F.lit(60)})
+    out = golden.call_rollup(calls)
+    assert _plan(out).count("Exchange") == 1
+    assert {r.account_id: (r.calls_total, r.calling_agents, r.calling_vendors) for r in out.collect()} == {"A1": (3, 2, 1), "A2": (1, 0, 0)}
+    texts = calls.select("account_id", "month_start", F.col("agent_id").alias("message_id"), F.lit("SENT").alias("event_type"))
+    for out in (golden.sms_rollup(texts), golden.whatsapp_rollup(texts)):
+        assert _plan(out).count("Exchange") == 1
+        assert {tuple(r)[0]: tuple(r)[2:5] for r in out.collect()} == {"A1": (3, 2, 3), "A2": (1, 0, 1)}
+
+
+def test_accounts_are_joined_once_with_all_rollups(spark):
+    texts = ["account_id", "borrower_id", "loan_type", "dpd_bucket", "risk_segment", "account_status", "account_timezone", "city", "state"]
+    accounts = spark.range(3).select(F.col("id").alias("_row_id"), *[F.col("id").cast("string").alias(c) for c in texts],
+                                     *[F.lit(0).alias(c) for c in ("principal_amount", "outstanding_amount", "dpd", "borrower_conflict_flag")])
+    july, august = dt.date(2026, 7, 1), dt.date(2026, 8, 1)
+    months = spark.createDataFrame([(july,), (august,)], "month_start date")
+    targets = spark.createDataFrame([("0", july, 2, 5), ("1", august, 1, None)], "account_id string, month_start date, target_rows long, max_priority long")
+    complaints = spark.createDataFrame([("0", july, 3), ("0", august, 4), (None, july, 9), ("2", None, 9)], "account_id string, month_start date, complaint_count long")
+    out = golden.golden_account_month(accounts, months, months.selectExpr("max(month_start) AS observed_through"), [targets, complaints])
+    assert _plan(out).count("LeftOuter") == 1
+    assert {(r.account_id, r.month_start.month): (r.targeted_flag, r.target_rows, r.max_priority, r.complaint_count) for r in out.collect()} == {
+        ("0", 7): (1, 2, 5, 3), ("0", 8): (0, 0, None, 4), ("1", 7): (0, 0, None, 0), ("1", 8): (1, 1, None, 0), ("2", 7): (0, 0, None, 0), ("2", 8): (0, 0, None, 0)}
